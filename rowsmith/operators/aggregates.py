@@ -18,6 +18,7 @@ Two forms share one contract.
 from __future__ import annotations
 
 import decimal
+import warnings
 from collections.abc import Iterator, Sequence
 from typing import Any
 
@@ -246,7 +247,16 @@ def merge_udf(agg: MergeableAggregate):
     def merge_finish(*columns: pa.Array) -> Any:
         return agg.finish(agg.merge_all(columns))
 
-    return F.arrow_udf(merge_finish, agg.result_type, ArrowUDFType.GROUPED_AGG)
+    return _grouped_agg_udf(merge_finish, agg.result_type)
+
+
+def _grouped_agg_udf(fn, result_type):
+    """An Arrow grouped-aggregate UDF. The type is given explicitly because a
+    variadic state merge has no type-hint form; PySpark's notice about
+    preferring type hints is therefore expected and silenced here."""
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", UserWarning)
+        return F.arrow_udf(fn, result_type, ArrowUDFType.GROUPED_AGG)
 
 
 def aggregate_column(
@@ -296,5 +306,5 @@ def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate)
             state = agg.merge(state, p)
         return agg.finish(state)
 
-    spark.udf.register(name, F.arrow_udf(one_call, agg.result_type, ArrowUDFType.GROUPED_AGG))
+    spark.udf.register(name, _grouped_agg_udf(one_call, agg.result_type))
     spark.udf.register(f"{name}_merge", merge_udf(agg))

@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, LongType, StructField, StructType
 def distribute(
     spark: SparkSession,
     values: Sequence[Any],
-    element_type: DataType,
+    element_type: DataType | str,
     num_slices: int | None = None,
 ) -> DataFrame:
     """Distribute an in-memory list as rows ``pos, value`` over ``num_slices``
@@ -28,15 +28,19 @@ def distribute(
     The element type is declared, so integers stay INT rather than widening to
     BIGINT. Consecutive elements share a partition, as in a parallelized list.
     """
-    schema = StructType(
-        [StructField("pos", LongType(), False), StructField("value", element_type, True)]
-    )
+    if isinstance(element_type, str):
+        schema: StructType | str = f"pos bigint, value {element_type}"
+    else:
+        schema = StructType(
+            [StructField("pos", LongType(), False), StructField("value", element_type, True)]
+        )
     rows = [(i, v) for i, v in enumerate(values)]
-    # A local relation is already sliced over the default parallelism in order.
-    df = spark.createDataFrame(rows, schema)
     if num_slices is None:
-        return df
-    return df.repartitionByRange(max(1, min(num_slices, len(rows))), "pos")
+        # A local relation is sliced over the default parallelism in order.
+        return spark.createDataFrame(rows, schema)
+    # Explicit slicing: element i goes to slice i * n_slices // n, in order.
+    sliced = spark.sparkContext.parallelize(rows, max(1, num_slices))
+    return spark.createDataFrame(sliced, schema)
 
 
 def list_table(df: DataFrame, value_col: str = "value") -> DataFrame:
