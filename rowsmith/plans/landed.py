@@ -27,7 +27,7 @@ from rowsmith.sources.json_lines import (
     scan_inferred,
     user_records,
 )
-from rowsmith.sources.tables import landed_lines
+from rowsmith.sources.tables import landed_lines, spread_for_cpu
 
 # The typed user record that validated lines are bound to.
 TYPED_USER = {"id": "int", "name": "string", "age": "string"}
@@ -137,9 +137,14 @@ LANDED_LINE_VALUES_SQL = "SELECT line_id, value FROM user_json"
 # Jobs
 
 
+def lines_to_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Landed lines, spread over every core when the scan has fewer splits."""
+    return spread_for_cpu(landed_lines(spark, base))
+
+
 def records(spark: SparkSession, base: str) -> DataFrame:
     """Landed lines as user records: line_id, age, id, name."""
-    return user_records(landed_lines(spark, base))
+    return user_records(lines_to_parse(spark, base))
 
 
 def register_user_view(spark: SparkSession, base: str, name: str = "user") -> DataFrame:
@@ -153,14 +158,14 @@ def register_user_view(spark: SparkSession, base: str, name: str = "user") -> Da
 def inferred_schema(spark: SparkSession, base: str) -> DataFrame:
     """The schema a JSON scan without a declared schema infers for all landed
     lines, as rows ``field, position, type``."""
-    return infer_schema_table(landed_lines(spark, base))
+    return infer_schema_table(lines_to_parse(spark, base))
 
 
 def scan_with_inferred_schema(spark: SparkSession, base: str) -> DataFrame:
     """Landed lines scanned under their inferred schema, one row per non-blank
     line, with the line id in front and ``_corrupt_record`` for lines that are
     not one object."""
-    return scan_inferred(landed_lines(spark, base))
+    return scan_inferred(lines_to_parse(spark, base))
 
 
 def load_users_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -255,7 +260,7 @@ def quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     """Validate every landed line, write the rejected ones to a committed
     quarantine table and return it: line_id, file_name, line_no, value, reason."""
     root = out or new_dir(spark, "quarantine")
-    commit_tables(spark, root, {"quarantine": rejected(validated_lines(landed_lines(spark, base)))})
+    commit_tables(spark, root, {"quarantine": rejected(validated_lines(lines_to_parse(spark, base)))})
     return read_committed(spark, root, "quarantine")
 
 
@@ -268,7 +273,7 @@ def ingest_users(spark: SparkSession, base: str, out: str | None = None) -> Data
     table partitioned by outcome, and the two tables are its two partitions.
     """
     root = out or new_dir(spark, "ingest")
-    checked = validated_lines(landed_lines(spark, base)).withColumn(
+    checked = validated_lines(lines_to_parse(spark, base)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
     # Accepted lines need not keep their raw text.
