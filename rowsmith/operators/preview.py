@@ -22,21 +22,32 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int = PREVIEW_ROWS) ->
     return df.orderBy(*order).limit(n)
 
 
-def first_by_key(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The ``n`` rows with the smallest non-null ``key``, reading wide columns
-    only where they are needed.
-
-    A first pass reads just the key and finds the n-th smallest value; the
-    second pass filters on it, and that filter reaches the Parquet scan, so row
-    groups and pages beyond it are skipped instead of decoding every wide cell
-    (a document's text, say). Only that single key value reaches the driver.
+def first_by_key(
+    df: DataFrame, key: str, n: int = PREVIEW_ROWS, where: Column | None = None
+) -> DataFrame:
+    """The ``n`` rows with the smallest non-null ``key`` (among rows passing
+    ``where``), reading wide columns only where they are needed.
+
+    A top-k over the key column alone finds a cut-off; the rows at or below it
+    are then selected with a plain comparison that reaches the Parquet scan,
+    so row groups and pages beyond it are skipped instead of decoding every
+    wide cell (a document's text, a raw line). When ``where`` drops rows below
+    the cut-off, the cut-off widens until n rows pass. Only cut-off values and
+    counts reach the driver.
     """
-    cutoff = df.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(n).agg(
-        F.max(key)
-    ).first()[0]
-    if cutoff is None:
-        return df.limit(0)
-    return df.where(F.col(key) <= F.lit(cutoff)).orderBy(key).limit(n)
+    keys = df.select(key).where(F.col(key).isNotNull())
+    k = n
+    while True:
+        row = keys.orderBy(key).limit(k).agg(F.max(key), F.count(F.lit(1))).first()
+        cutoff, seen = row[0], row[1]
+        if cutoff is None:
+            return df.limit(0)
+        candidates = df.where(F.col(key) <= F.lit(cutoff))
+        if where is not None:
+            candidates = candidates.where(where)
+        if where is None or seen < k or candidates.count() >= n:
+            return candidates.orderBy(key).limit(n)
+        k *= 4
 
 
 def text_cells(cols: Sequence[str], width: int = CELL_WIDTH) -> list[Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.registry import register_prefix_function
 from rowsmith.functions.text import row_text
 from rowsmith.operators.aggregates import IntegerMean, register_aggregate
-from rowsmith.operators.preview import CELL_WIDTH, PREVIEW_ROWS, text_cells
+from rowsmith.operators.preview import CELL_WIDTH, PREVIEW_ROWS, first_by_key, text_cells
 from rowsmith.operators.projections import bindable, field_at, select_columns
 from rowsmith.operators.validation import accepted, rejected, validated_lines
 from rowsmith.session import new_dir
@@ -192,15 +192,13 @@ def columns_preview(spark: SparkSession, base: str) -> DataFrame:
     """The 20 records with the smallest line id, projected to id, name, age,
     each cell as text shortened past 20 characters.
 
-    Only the line id and the raw text are read to pick the 20 lines; just those
-    20 lines are parsed.
+    The 20 lines are picked from the line id column; only lines at or below the
+    cut-off are read whole, and just the kept lines are parsed.
     """
     lines = landed_lines(spark, base).select("line_id", "value")
-    first = lines.where(~is_blank("value")).orderBy("line_id").limit(PREVIEW_ROWS)
+    first = first_by_key(lines, "line_id", PREVIEW_ROWS, where=~is_blank("value"))
     recs = select_columns(user_records(first), ["line_id", "id", "name", "age"])
-    return recs.select("line_id", *text_cells(["id", "name", "age"], CELL_WIDTH)).orderBy(
-        "line_id"
-    )
+    return recs.select("line_id", *text_cells(["id", "name", "age"], CELL_WIDTH))
 
 
 def prefixed_names_sql(spark: SparkSession, base: str) -> DataFrame:
@@ -218,7 +216,7 @@ def mean_age_sql(spark: SparkSession, base: str) -> DataFrame:
     answer = spark.sql("SELECT myAvg(age) FROM user").toDF("avg_age")
     # A Python aggregate yields no row for an empty input; the null row keeps
     # the answer at exactly one row.
-    empty = spark.createDataFrame([(None,)], "avg_age bigint")
+    empty = spark.sql("SELECT CAST(NULL AS BIGINT) AS avg_age")
     return answer.unionByName(empty).agg(F.max("avg_age").alias("avg_age"))
 
 
@@ -251,7 +249,7 @@ def callback_delivery(spark: SparkSession, base: str, out: str | None = None) ->
     """Hand every landed line to a per-row callback on the workers that records
     what it receives; return the record, one row per line id."""
     folder = out or new_dir(spark, "delivered")
-    lines = landed_lines(spark, base).select("line_id", "value")
+    lines = lines_to_parse(spark, base).select("line_id", "value")
     deliver(lines, FileRecorder(folder, ["line_id", "value"]))
     return read_recorded(spark, folder, "line_id")
 

@@ -7,8 +7,9 @@ restart resumes where the last run stopped and no file is read twice.
 
 * ``start_ingest`` validates each line (``rowsmith.operators.validation``) and
   appends accepted lines to the users table and rejected lines to the
-  quarantine table. Both are file sinks, which commit each micro-batch through
-  their own log: readers see every committed line exactly once.
+  quarantine table, the two outcome partitions of one file sink. The sink
+  commits each micro-batch through its own log, so readers see every
+  committed line exactly once.
 * ``start_mean_age`` keeps the running (total, count) state of all ages in the
   state store, which the checkpoint preserves across restarts, and appends the
   state after every micro-batch to an output table keyed by batch id.
@@ -39,31 +40,42 @@ def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 def start_ingest(
     spark: SparkSession,
     landing: str,
-    users: str,
-    quarantine: str,
-    checkpoints: str,
+    out: str,
+    checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the two ingest queries (users and quarantine).
+) -> StreamingQuery:
+    """Start the ingest query.
 
-    With ``available_now`` each query processes what has landed and stops;
+    Each line is parsed and validated once; accepted and rejected lines are
+    appended to one file sink partitioned by outcome, whose two partitions
+    are the users table and the quarantine table (``users_table`` and
+    ``quarantine_table`` read them through the sink's commit log). With
+    ``available_now`` the query processes what has landed and stops;
     otherwise it runs on a ``processing_time`` trigger until stopped.
     """
     checked = validated_lines(landed_stream(spark, landing))
-    outputs = {"users": (accepted(checked), users), "quarantine": (rejected(checked), quarantine)}
-    queries = []
-    for name, (df, path) in outputs.items():
-        writer = (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{name}")
-            .queryName(f"ingest_{name}_{abs(hash(path)) % 10**8}")
-        )
-        writer = _trigger(writer, available_now, processing_time)
-        queries.append(writer.start())
-    return queries
+    checked = checked.withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    ).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    writer = (
+        checked.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("outcome")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def users_table(spark: SparkSession, out: str) -> DataFrame:
+    """Accepted lines committed by the ingest query: line_id, id, name, age."""
+    return accepted(spark.read.parquet(out).where(F.col("outcome") == "accepted"))
+
+
+def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected lines committed by the ingest query, with their reason."""
+    return rejected(spark.read.parquet(out).where(F.col("outcome") == "rejected"))
 
 
 def start_mean_age(

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from rowsmith.plans import landed
 from rowsmith.session import new_dir
 from rowsmith.sources.tables import landed_lines
-from rowsmith.streaming.ingest import await_all, current_mean_age, start_ingest, start_mean_age
+from rowsmith.streaming.ingest import (
+    await_all,
+    current_mean_age,
+    quarantine_table,
+    start_ingest,
+    start_mean_age,
+    users_table,
+)
 
 
 def test_stream_ingest_survives_restarts(spark, sf001):
@@ -17,15 +24,15 @@ def test_stream_ingest_survives_restarts(spark, sf001):
         lines.where((F.col("line_id") >= lo) & (F.col("line_id") < hi)).write.mode("append").parquet(
             f"{root}/landing"
         )
-        await_all(start_ingest(spark, f"{root}/landing", f"{root}/users", f"{root}/q", f"{root}/ck"))
+        await_all([start_ingest(spark, f"{root}/landing", f"{root}/out", f"{root}/ck")])
         await_all([start_mean_age(spark, f"{root}/landing", f"{root}/mean", f"{root}/ck_mean")])
     # A run with nothing new changes nothing.
-    await_all(start_ingest(spark, f"{root}/landing", f"{root}/users", f"{root}/q", f"{root}/ck"))
+    await_all([start_ingest(spark, f"{root}/landing", f"{root}/out", f"{root}/ck")])
     batch = landed.ingest_users(spark, sf001)
-    streamed = spark.read.parquet(f"{root}/users")
+    streamed = users_table(spark, f"{root}/out")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    rejected = spark.read.parquet(f"{root}/q")
+    rejected = quarantine_table(spark, f"{root}/out")
     assert rejected.count() == landed.quarantine(spark, sf001).count()
     state = current_mean_age(spark, f"{root}/mean").first()
     expected = landed.mean_age_sql(spark, sf001).first()["avg_age"]
