@@ -284,16 +284,50 @@ def aggregate_column(
     return states.groupBy(*keys).agg(merge_udf(agg)(*cols).alias(alias))
 
 
+def fold_udtf(agg: MergeableAggregate):
+    """An Arrow table function that folds its input into one state per input
+    partition: ``name_fold(TABLE(SELECT x FROM v))`` in SQL. The last column of
+    the table argument is the value. It runs in the scan's tasks, so raw rows
+    never cross a shuffle; each partition with rows emits exactly one state
+    row (an empty partition emits none: its state is the zero, which merging
+    ignores, and Spark cannot attach a table function's final rows to a
+    partition that had no input)."""
+    agg.state_struct()
+    names = agg.state_names()
+    arrow_types = [_arrow_type(f.dataType) for f in agg.state_struct().fields]
+
+    class Fold:
+        def __init__(self):
+            self.state = agg.zero()
+            self.seen = False
+
+        def eval(self, batch: pa.RecordBatch):
+            self.seen = True
+            self.state = agg.reduce(self.state, batch.column(batch.num_columns - 1))
+            return iter(())
+
+        def terminate(self):
+            if not self.seen:
+                return
+            yield pa.table(
+                {n: pa.array([self.state[n]], t) for n, t in zip(names, arrow_types)}
+            )
+
+    return F.arrow_udtf(Fold, returnType=agg.state_struct())
+
+
 def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate) -> None:
-    """Make ``agg`` callable by name in SQL.
+    """Make ``agg`` callable by name in SQL, in two forms.
 
-    * ``name(x)`` aggregates raw values in one call per group: Spark gives a
+    * ``name(x)`` aggregates raw values in one call per group. Spark gives a
       Python aggregate no partial step, so each group's values reach one task,
       where they are folded slice by slice into states that are then merged.
       Use it for bounded groups.
-    * ``name_merge(s1, ..., sk)`` merges state columns and finishes. With the
-      fold of ``aggregate_column`` or any SQL that yields states, it handles
-      unbounded inputs because only states reach the merge.
+    * ``name_fold(TABLE(...))`` folds each input partition into one state with
+      no shuffle, and ``name_merge(s1, ..., sk)`` merges states and finishes:
+      ``SELECT name_merge(s1, ..., sk) FROM name_fold(TABLE(SELECT x FROM v))``
+      handles inputs of any size, since only one state per partition reaches
+      the merge.
     """
     agg.state_struct()
     ship_library(spark)
@@ -308,3 +342,4 @@ def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate)
 
     spark.udf.register(name, _grouped_agg_udf(one_call, agg.result_type))
     spark.udf.register(f"{name}_merge", merge_udf(agg))
+    spark.udtf.register(f"{name}_fold", fold_udtf(agg))

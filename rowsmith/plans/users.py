@@ -16,12 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from rowsmith.functions.registry import register_prefix_function, register_python_function
 from rowsmith.functions.text import joined_line, prefixed
-from rowsmith.operators.aggregates import (
-    MergeableAggregate,
-    fold_partitions,
-    mean_state,
-    register_aggregate,
-)
+from rowsmith.operators.aggregates import MergeableAggregate, mean_state, register_aggregate
 from rowsmith.operators.preview import ranked_preview
 from rowsmith.operators.projections import bind_record, select_columns
 from rowsmith.sources.tables import user_rows
@@ -203,13 +198,15 @@ def _neg(s: str) -> tuple:
 
 def registered_aggregate_function(spark: SparkSession, base: str) -> DataFrame:
     """Make the ``LongestName`` aggregate callable by name in SQL and find the
-    longest user name.
+    longest user name, all in SQL.
 
-    Partitions fold their names into states map-side; the states are exposed
-    as a view and ``longestName_merge`` merges and finishes them by name, so
-    only one state per partition reaches the final task.
+    ``longestName_fold`` folds each input partition of the view into one state
+    in the scan's tasks, and ``longestName_merge`` merges those states and
+    finishes, so only one small state per partition reaches the final task.
     """
-    agg = LongestName()
-    register_aggregate(spark, "longestName", agg)
-    fold_partitions(user_rows(spark, base), agg, "name").createOrReplaceTempView("name_states")
-    return spark.sql("SELECT longestName_merge(best, length) AS longest_name FROM name_states")
+    register_aggregate(spark, "longestName", LongestName())
+    user_rows(spark, base).createOrReplaceTempView("user")
+    return spark.sql(
+        "SELECT longestName_merge(best, length) AS longest_name "
+        "FROM longestName_fold(TABLE(SELECT name FROM user))"
+    )

@@ -6,9 +6,9 @@ and is retried hands its rows over again, so callbacks must make repeated
 deliveries harmless.
 
 ``FileRecorder`` is such a callback: it records what it receives as Parquet
-files under a shared folder, one set of files per task attempt, written only
-when the attempt finishes. A retried partition therefore leaves either no
-files or a complete second copy; ``read_recorded`` keeps one row per key.
+files under a shared folder, a file per chunk of rows and task attempt, so a
+task holds at most one chunk in memory. A retried partition records its rows
+again; ``read_recorded`` keeps one row per key.
 """
 
 from __future__ import annotations
@@ -65,43 +65,48 @@ class FileRecorder:
 
 
 class _AttemptRecorder:
+    """Records one task attempt's rows, a file per chunk of rows.
+
+    Each chunk is written under a hidden name and then moved into place, so a
+    reader never sees a half-written file. A failed attempt may leave some
+    complete chunks behind; the retry delivers those rows again, and reading
+    back keeps one row per key.
+    """
+
     def __init__(self, owner: FileRecorder, partition_id: int, attempt: int):
         self.owner = owner
         self.prefix = f"part-{partition_id:05d}-attempt-{attempt}-{uuid.uuid4().hex[:8]}"
         self.rows: list[tuple] = []
-        self.pending: list[Any] = []
+        self.chunks = 0
+        self._fs = None
 
     def __call__(self, row: Row) -> None:
         self.rows.append(tuple(row[c] for c in self.owner.columns))
         if len(self.rows) >= _FLUSH_ROWS:
-            self._stage()
+            self._flush()
 
-    def _stage(self) -> None:
-        import pyarrow as pa
-
-        if self.rows:
-            cols = list(zip(*self.rows))
-            self.pending.append(
-                pa.table({c: list(v) for c, v in zip(self.owner.columns, cols)})
-            )
-            self.rows = []
-
-    def close(self) -> None:
-        """Write the attempt's rows once it has seen all of them."""
+    def _flush(self) -> None:
         import pyarrow as pa
         import pyarrow.parquet as pq
         from pyarrow import fs
 
-        self._stage()
-        if not self.pending:
+        if not self.rows:
             return
-        table = pa.concat_tables(self.pending)
-        filesystem, root = fs.FileSystem.from_uri(_as_uri(self.owner.folder))
-        filesystem.create_dir(root, recursive=True)
-        final = f"{root}/{self.prefix}.parquet"
-        staging = f"{root}/_{self.prefix}.parquet.tmp"
-        pq.write_table(table, staging, filesystem=filesystem)
-        filesystem.move(staging, final)
+        if self._fs is None:
+            self._fs, self._root = fs.FileSystem.from_uri(_as_uri(self.owner.folder))
+            self._fs.create_dir(self._root, recursive=True)
+        cols = list(zip(*self.rows))
+        table = pa.table({c: list(v) for c, v in zip(self.owner.columns, cols)})
+        name = f"{self.prefix}-{self.chunks:05d}.parquet"
+        staging = f"{self._root}/_{name}.tmp"
+        pq.write_table(table, staging, filesystem=self._fs)
+        self._fs.move(staging, f"{self._root}/{name}")
+        self.rows = []
+        self.chunks += 1
+
+    def close(self) -> None:
+        """Write the rows still held once the attempt has seen all of them."""
+        self._flush()
 
 
 def _as_uri(path: str) -> str:

@@ -31,6 +31,10 @@ def _paths(spark, values, partitions):
     df.createOrReplaceTempView("vals")
     sql_rows = spark.sql("SELECT meanOf(v) AS m FROM vals").collect()
     sql = sql_rows[0]["m"] if sql_rows else None
+    folded = spark.sql(
+        "SELECT meanOf_merge(total, count) AS m FROM meanOf_fold(TABLE(SELECT v FROM vals))"
+    ).collect()
+    assert not folded or folded[0]["m"] == sql
     return native, python, sql
 
 
@@ -66,3 +70,13 @@ def test_any_partitioning_gives_the_same_mean(spark, values, partitions):
     df = spark.createDataFrame([(v,) for v in values], "v long").repartition(partitions)
     assert mean_state(df, "v").first()["mean"] == expected
     assert aggregate_column(df, IntegerMean(), "v").first()["result"] == expected
+
+
+def test_sql_fold_has_no_exchange_before_the_fold(spark):
+    register_aggregate(spark, "meanOf", IntegerMean())
+    spark.range(1000, numPartitions=4).selectExpr("id AS v").createOrReplaceTempView("vals4")
+    q = spark.sql("SELECT meanOf_merge(total, count) AS m FROM meanOf_fold(TABLE(SELECT v FROM vals4))")
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    fold_at = plan.index("ArrowEvalPythonUDTF")
+    assert "Exchange" not in plan[fold_at:]
+    assert q.first()["m"] == 499
