@@ -132,6 +132,44 @@ FROM records WHERE id BETWEEN -2147483648 AND 2147483647
 
 LANDED_LINE_VALUES_SQL = "SELECT line_id, value FROM user_json"
 
+# The schema a schema-less JSON scan infers: per field, the JSON kinds of its
+# non-null values decide the type.
+LANDED_INFERRED_SCHEMA_SQL = r"""
+WITH lines AS (
+  SELECT value FROM user_json WHERE trim(value, ' ' || chr(9) || chr(10) || chr(13)) <> ''
+), docs AS (
+  SELECT CASE WHEN json_valid(value) AND NOT regexp_matches(value, ',\s*[}\]]')
+              AND json_type(CAST(value AS JSON)) = 'OBJECT' THEN CAST(value AS JSON) END AS doc
+  FROM lines
+), kinds AS (
+  SELECT e.key AS field,
+    CASE
+      WHEN e.type = 'NULL' THEN 'VOID'
+      WHEN e.type IN ('BIGINT', 'UBIGINT') THEN 'INT'
+      WHEN e.type = 'DOUBLE' THEN 'FRAC'
+      WHEN e.type = 'VARCHAR' THEN 'STR'
+      WHEN e.type = 'ARRAY' AND NOT EXISTS (
+        SELECT 1 FROM json_each(e.value) a WHERE a.type NOT IN ('VARCHAR', 'NULL')) THEN 'STRARR'
+      ELSE 'OTHER'
+    END AS kind
+  FROM docs, json_each(docs.doc) e
+  WHERE docs.doc IS NOT NULL
+  UNION ALL
+  SELECT '_corrupt_record', 'STR' FROM docs WHERE doc IS NULL
+), per_field AS (
+  SELECT field, list_filter(list(DISTINCT kind), lambda k: k <> 'VOID') AS ks FROM kinds GROUP BY field
+)
+SELECT field, CAST(row_number() OVER (ORDER BY field) - 1 AS INTEGER) AS position,
+  CASE
+    WHEN len(ks) = 0 THEN 'STRING'
+    WHEN list_bool_and(list_transform(ks, lambda k: k = 'INT')) THEN 'BIGINT'
+    WHEN list_bool_and(list_transform(ks, lambda k: k IN ('INT', 'FRAC'))) THEN 'DOUBLE'
+    WHEN list_bool_and(list_transform(ks, lambda k: k = 'STRARR')) THEN 'ARRAY<STRING>'
+    ELSE 'STRING'
+  END AS type
+FROM per_field
+"""
+
 
 # ---------------------------------------------------------------------------
 # Jobs

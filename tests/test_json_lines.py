@@ -68,6 +68,18 @@ def test_schema_inference_integers_only(spark):
     assert rows == {"a": (0, "BIGINT"), "b": (1, "STRING")}
 
 
+def test_schema_inference_arrays_and_nulls(spark):
+    rows = [(0, '{"a": 1, "b": null, "c": []}'), (1, '{"a": 2.5, "c": ["x", null]}'), (2, "[1]")]
+    df = spark.createDataFrame(rows, "line_id long, value string")
+    got = {r.field: (r.position, r.type) for r in infer_schema_table(df).collect()}
+    assert got == {
+        "_corrupt_record": (0, "STRING"),
+        "a": (1, "DOUBLE"),
+        "b": (2, "STRING"),
+        "c": (3, "ARRAY<STRING>"),
+    }
+
+
 def test_scan_inferred_keeps_every_non_blank_line(lines):
     out = scan_inferred(lines)
     assert out.count() == len(LINES) - 3
