@@ -64,6 +64,11 @@ SELECT coalesce(CAST(id AS VARCHAR), 'null') || ',' || coalesce(name, 'null') ||
 FROM user_rows
 """
 
+USER_LONGEST_NAME_SQL = """
+SELECT name AS longest_name FROM user_rows WHERE name IS NOT NULL
+ORDER BY length(name) DESC, name LIMIT 1
+"""
+
 USER_PREFIXED_SQL = (
     "SELECT id, 'Name:' || coalesce(name, 'null') AS prefixed, age FROM user_rows"
 )

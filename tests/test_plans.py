@@ -19,6 +19,7 @@ JOBS = [
     (users.user_preview, users.USER_PREVIEW_SQL, True),
     (users.record_lines, users.USER_RECORD_LINES_SQL, False),
     (users.prefixed_users, users.USER_PREFIXED_SQL, False),
+    (users.registered_aggregate_function, users.USER_LONGEST_NAME_SQL, False),
     (landed.inferred_schema, landed.LANDED_INFERRED_SCHEMA_SQL, False),
     (landed.load_users_table, landed.LANDED_USERS_SQL, False),
     (landed.ages_sql, landed.LANDED_AGES_SQL, False),
