@@ -22,13 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.projections import INTEGRAL_RANGES
-from rowsmith.sources.json_lines import (
-    CORRUPT_RECORD,
-    is_blank,
-    json_kind,
-    parse_variants,
-    typed_value,
-)
+from rowsmith.sources.json_lines import CORRUPT_RECORD, is_blank, json_kind, parse_variants
 
 # Rejection reasons, in the order they are checked.
 MALFORMED = "malformed"
@@ -48,24 +42,43 @@ def _present_but_not(kind: Column, *allowed: str) -> Column:
 def validated_lines(lines: DataFrame, keep: Sequence[str] = LANDED_COLUMNS) -> DataFrame:
     """Every non-blank line with its typed fields and rejection ``reason``
     (null for an accepted line): ``keep`` columns, then id INT, name, age
-    BIGINT, reason."""
+    BIGINT, reason.
+
+    Three narrow projections: parse, then the JSON kind of each field, then
+    typed values and the reason. Each kind is computed once per line; Spark
+    keeps the projections apart rather than repeat a costly expression.
+    """
     parsed = lines.where(~is_blank("value")).select(
         *keep, parse_variants(F.col("value"), ["age", "id", "name"]).alias(_P)
     )
-    id_v, age_v, name_v = (F.col(f"{_P}.{f}") for f in ("id", "age", "name"))
-    id_long = typed_value(id_v, "bigint")
+    kinds = parsed.select(
+        *keep,
+        F.col(f"{_P}.{CORRUPT_RECORD}").isNotNull().alias("_malformed"),
+        *[F.col(f"{_P}.{f}").alias(f"_{f}") for f in ("id", "age", "name")],
+        *[json_kind(F.col(f"{_P}.{f}")).alias(f"_{f}_kind") for f in ("id", "age", "name")],
+    )
     lo, hi = INTEGRAL_RANGES["int"]
+    typed = kinds.select(
+        *keep,
+        "_malformed",
+        "_age_kind",
+        "_name_kind",
+        F.when(F.col("_id_kind") == "BIGINT", F.variant_get("_id", "$", "bigint")).alias("_id_long"),
+        F.when(F.col("_age_kind") == "BIGINT", F.variant_get("_age", "$", "bigint")).alias("age"),
+        F.when(F.col("_name_kind") == "STRING", F.variant_get("_name", "$", "string")).alias("name"),
+    )
+    id_long = F.col("_id_long")
     reason = (
-        F.when(F.col(f"{_P}.{CORRUPT_RECORD}").isNotNull(), F.lit(MALFORMED))
+        F.when(F.col("_malformed"), F.lit(MALFORMED))
         .when(id_long.isNull() | ~id_long.between(lo, hi), F.lit(BAD_ID))
-        .when(_present_but_not(json_kind(age_v), "BIGINT"), F.lit(BAD_AGE))
-        .when(_present_but_not(json_kind(name_v), "STRING"), F.lit(BAD_NAME))
+        .when(_present_but_not(F.col("_age_kind"), "BIGINT"), F.lit(BAD_AGE))
+        .when(_present_but_not(F.col("_name_kind"), "STRING"), F.lit(BAD_NAME))
     )
-    return parsed.select(
+    return typed.select(
         *keep,
         F.when(id_long.between(lo, hi), id_long.cast("int")).alias("id"),
-        typed_value(name_v, "string").alias("name"),
-        typed_value(age_v, "bigint").alias("age"),
+        "name",
+        "age",
         reason.alias("reason"),
     )
 

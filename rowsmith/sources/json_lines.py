@@ -5,13 +5,13 @@ of the line). Parsing happens per line inside the JVM with ``from_json``, so it
 is a narrow, splittable step that scales with the number of input partitions
 and never shuffles.
 
-Each declared field is first parsed as a VARIANT. That keeps the JSON kind of
-every value (integer, float, string, array, object, null), so a field can take
-exactly the JSON values its type allows and null for anything else: a field of
-type BIGINT takes JSON integers within BIGINT, so ``"17"`` and ``28.0`` give
-null, and a STRING field takes JSON strings only. A line that is not one JSON
-object (an array, a cut-off line, a trailing comma, ``null``) is flagged as
-corrupt and gives null in every field. Blank lines give no row.
+A field takes exactly the JSON values its type allows and null for anything
+else: a BIGINT field takes JSON integers within BIGINT, so ``"17"`` and
+``28.0`` give null, and a STRING field takes JSON strings only. The JSON parser
+converts BIGINT fields that way by itself; STRING fields are parsed as VARIANT
+values, which keep the JSON kind of the value, and kept only when the kind is
+a string. A line that is not one JSON object (an array, a cut-off line, a
+trailing comma, ``null``) gives null in every field. Blank lines give no row.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ def typed_value(v: Column, sql_type: str) -> Column:
 
 def parse_variants(value: Column, fields: Sequence[str]) -> Column:
     """One ``from_json`` pass that yields a struct of VARIANT fields plus the
-    corrupt-record flag. Blank lines give a null struct."""
+    corrupt-record flag. Blank lines give a null struct. With every field a
+    VARIANT no value can fail conversion, so the flag is set exactly for lines
+    that are not one JSON object."""
     ddl = ", ".join(f"`{f}` variant" for f in fields) + f", `{CORRUPT_RECORD}` string"
     return F.from_json(
         value,
@@ -76,6 +78,12 @@ def parse_variants(value: Column, fields: Sequence[str]) -> Column:
     )
 
 
+# Declared types that the JSON parser itself converts exactly as a record
+# field must: BIGINT takes JSON integers within BIGINT and nothing else, and a
+# value that does not convert becomes null while the rest of the line is kept.
+_NATIVE_TYPES = {"bigint", "boolean"}
+
+
 def parse_records(
     lines: DataFrame,
     record: Mapping[str, str] = USER_RECORD,
@@ -85,19 +93,23 @@ def parse_records(
     """Records of the declared ``record`` schema, one per non-blank line.
 
     ``keep`` names the line columns copied in front of the record fields (the
-    line id by default). Fields follow ``record``'s order.
+    line id by default). Fields follow ``record``'s order. BIGINT fields are
+    converted by the JSON parser directly; other fields are parsed as VARIANT
+    values and kept only when their JSON kind is one their type takes (a
+    STRING field takes JSON strings, not the text of a number or an array).
     """
-    fields = list(record)
-    parsed = lines.where(~is_blank(value_col)).select(
-        *keep, parse_variants(F.col(value_col), fields).alias(_PARSED)
+    types = {f: t.lower() for f, t in record.items()}
+    ddl = ", ".join(
+        f"`{f}` {t if t in _NATIVE_TYPES else 'variant'}" for f, t in types.items()
     )
-    return parsed.select(
-        *keep,
-        *[
-            typed_value(F.col(f"{_PARSED}.`{f}`"), t).alias(f)
-            for f, t in record.items()
-        ],
+    parsed = lines.where(~is_blank(value_col)).select(
+        *keep, F.from_json(F.col(value_col), ddl, {"mode": "PERMISSIVE"}).alias(_PARSED)
     )
+    fields = []
+    for f, t in types.items():
+        raw = F.col(f"{_PARSED}.`{f}`")
+        fields.append((raw if t in _NATIVE_TYPES else typed_value(raw, t)).alias(f))
+    return parsed.select(*keep, *fields)
 
 
 def user_records(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
