@@ -1,6 +1,6 @@
 """Mergeable aggregates: a state with zero, reduce, merge and finish steps.
 
-Two forms share one contract.
+Two forms share one interface.
 
 * Native. When the state is made of built-in aggregates (a sum and a count),
   Spark folds every partition into one state row map-side (partial aggregate),

@@ -8,7 +8,7 @@ from rowsmith.functions.text import shorten
 from rowsmith.operators.preview import PREVIEW_ROWS, first_by_key
 from rowsmith.sources.tables import read_table
 
-# Reference SQL (DuckDB).
+# SQL stating the expected result of each job (run in DuckDB).
 DOCUMENT_PREVIEW_SQL = """
 SELECT doc_id, CASE WHEN length(text) > 20 THEN substr(text, 1, 17) || '...' ELSE text END AS text
 FROM documents ORDER BY doc_id LIMIT 20

@@ -33,7 +33,7 @@ from rowsmith.sources.tables import landed_lines, spread_for_cpu
 TYPED_USER = {"id": "int", "name": "string", "age": "string"}
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the landed-line jobs. ``user_json`` is the landed
+# SQL stating the expected result of the landed-line jobs (run in DuckDB). ``user_json`` is the landed
 # table. DuckDB's JSON reader accepts a trailing comma before a closing
 # bracket, which strict JSON does not, so such lines are treated as malformed
 # explicitly.

@@ -14,7 +14,7 @@ from rowsmith.sources.collections import in_list_order, list_table
 from rowsmith.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL stating the expected result of each job (run in DuckDB).
 
 NAME_LIST_SQL = "SELECT pos, value FROM name_list"
 

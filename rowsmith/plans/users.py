@@ -25,7 +25,7 @@ from rowsmith.sources.tables import user_rows
 USER_RECORD_TYPED = {"id": "int", "name": "string", "age": "string"}
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``user_rows``.
+# SQL stating the expected result of each job (run in DuckDB) over ``user_rows``.
 
 USER_COLUMNS_SQL = "SELECT id, name, age FROM user_rows"
 

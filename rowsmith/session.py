@@ -34,11 +34,18 @@ def build_session(app_name: str = "rowsmith", master: str | None = None) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs, as URI or path, without a trailing slash.
 
-    Reads ``spark.checkpoint.dir``. When it is unset, creates a fresh local
-    folder, records it in the session and uses it from then on.
+    Reads ``spark.checkpoint.dir``. When it is unset in a local session, creates
+    a fresh local folder, records it in the session and uses it from then on.
+    A cluster session must name a shared folder: a folder on the driver's disk
+    is not visible to executors on other machines.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach "
+                "(HDFS, object store or shared mount) before running jobs that write"
+            )
         configured = tempfile.mkdtemp(prefix="rowsmith-")
         spark.conf.set(CHECKPOINT_DIR_CONF, configured)
     sc = spark.sparkContext
@@ -59,7 +66,7 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application.
 
     Python functions defined here (UDFs, folds, callbacks) are pickled by
-    reference, so executors must import ``rowsmith``. The package is zipped on
+    module path, so executors must import ``rowsmith``. The package is zipped on
     the driver and handed to ``addPyFile``, which copies it to every executor.
     """
     import os

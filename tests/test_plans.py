@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals that SQL on the stored tables."""
+"""Every job with expected-result SQL equals that SQL on the stored tables."""
 
 import pytest
 
