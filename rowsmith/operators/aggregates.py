@@ -176,6 +176,9 @@ class IntegerMean(MergeableAggregate):
 _VALUE = "__value"
 # Slice of a group's values folded at a time by the one-call SQL form.
 _FOLD_SLICE = 1 << 16
+# Group states a partition's fold holds before it hands them on; merging is
+# associative, so emitting a group's state early only adds one more state.
+MAX_FOLD_STATES = 100_000
 
 
 def _state_batch(agg: MergeableAggregate, keys: list[tuple], states: list[dict], key_names, schema):
@@ -190,10 +193,13 @@ def _state_batch(agg: MergeableAggregate, keys: list[tuple], states: list[dict],
 def fold_partitions(
     df: DataFrame, agg: MergeableAggregate, column: str | Column, group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Fold every partition into one state row per group, map-side.
+    """Fold every partition into state rows per group, map-side.
 
-    No shuffle happens here; a partition with no rows yields the zero state
-    when there is no grouping, so every partition contributes a state.
+    No shuffle happens here. Without grouping each partition yields exactly
+    one state (the zero state for a partition with no rows). With grouping a
+    partition yields one state per group it holds, emitted early whenever
+    ``MAX_FOLD_STATES`` groups are held, so memory stays bounded however many
+    distinct keys a partition has.
     """
     keys = list(group_by)
     agg.state_struct()  # resolve the state layout before the closure ships
@@ -228,6 +234,9 @@ def fold_partitions(
                 values = lists[i].values
                 state = states.get(key)
                 states[key] = agg.reduce(agg.zero() if state is None else state, values)
+            if len(states) >= MAX_FOLD_STATES:
+                yield _state_batch(agg, list(states), list(states.values()), keys, arrow_schema)
+                states = {}
         if states:
             yield _state_batch(agg, list(states), list(states.values()), keys, arrow_schema)
 

@@ -80,3 +80,17 @@ def test_sql_fold_has_no_exchange_before_the_fold(spark):
     fold_at = plan.index("ArrowEvalPythonUDTF")
     assert "Exchange" not in plan[fold_at:]
     assert q.first()["m"] == 499
+
+
+def test_grouped_fold_emits_early_and_still_merges(spark, monkeypatch):
+    import rowsmith.operators.aggregates as aggregates
+
+    monkeypatch.setattr(aggregates, "MAX_FOLD_STATES", 3)
+    rows = [(k % 10, v) for k, v in enumerate(range(200))]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(2)
+    got = {r.k: r.result for r in aggregate_column(df, IntegerMean(), "v", ["k"]).collect()}
+    want = {}
+    for k in range(10):
+        vals = [v for kk, v in rows if kk == k]
+        want[k] = sum(vals) // len(vals)
+    assert got == want

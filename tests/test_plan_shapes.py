@@ -27,3 +27,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_document_preview_pushes_the_id_cutoff(spark, sf001):
     plan = _plan(documents.document_preview(spark, sf001))
     assert "PushedFilters: [IsNotNull(doc_id), LessThanOrEqual(doc_id" in plan
+
+
+def test_line_preview_reads_lines_below_a_cutoff(spark, sf001):
+    plan = _plan(landed.columns_preview(spark, sf001))
+    assert "LessThanOrEqual(line_id" in plan
