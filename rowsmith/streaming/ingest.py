@@ -128,3 +128,45 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=processing_time or "10 seconds")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the ingest and mean-age streams over a landing folder.
+
+    ``python -m rowsmith.streaming.ingest LANDING OUT [--once] [--every 30s]``
+    writes the validated lines to ``OUT/validated`` and the running mean to
+    ``OUT/mean_age``, keeping checkpoints under ``OUT/_checkpoints``.
+    """
+    import argparse
+
+    from rowsmith.session import build_session
+
+    parser = argparse.ArgumentParser(description="Ingest landed user lines as a stream.")
+    parser.add_argument("landing", help="folder the landed Parquet files arrive in")
+    parser.add_argument("out", help="folder for the tables and checkpoints")
+    parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    parser.add_argument("--every", default="30 seconds", help="trigger interval when running on")
+    parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session("rowsmith-stream-ingest", args.master)
+    out = args.out.rstrip("/")
+    try:
+        queries = [
+            start_ingest(spark, args.landing, f"{out}/validated", f"{out}/_checkpoints/ingest",
+                         args.once, args.every),
+            start_mean_age(spark, args.landing, f"{out}/mean_age", f"{out}/_checkpoints/mean_age",
+                           args.once, args.every),
+        ]
+        if args.once:
+            await_all(queries)
+        else:
+            spark.streams.awaitAnyTermination()
+    finally:
+        spark.stop()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
