@@ -1,7 +1,7 @@
 """Physical plans: native jobs stay in the JVM, aggregates combine map-side,
 and scans read only the columns a job needs."""
 
-from rowsmith.plans import documents, landed, users
+from rowsmith.plans import audits, documents, landed, users
 
 
 def _plan(df) -> str:
@@ -32,3 +32,9 @@ def test_document_preview_pushes_the_id_cutoff(spark, sf001):
 def test_line_preview_reads_lines_below_a_cutoff(spark, sf001):
     plan = _plan(landed.columns_preview(spark, sf001))
     assert "LessThanOrEqual(line_id" in plan
+
+
+def test_spellings_combine_map_side(spark, sf001):
+    plan = _plan(audits.user_name_spellings(spark, sf001))
+    # Both phases aggregate partially before their exchange; nothing collects a list.
+    assert plan.count("partial_count") >= 2 and "collect_list" not in plan

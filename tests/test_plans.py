@@ -2,7 +2,7 @@
 
 import pytest
 
-from rowsmith.plans import documents, landed, lists, users
+from rowsmith.plans import audits, documents, landed, lists, users
 from tests.conftest import assert_matches_sql
 
 JOBS = [
@@ -35,9 +35,18 @@ JOBS = [
     (landed.quarantine, landed.LANDED_REJECTED_LINES_SQL, False),
     (landed.ingest_users, landed.LANDED_ACCEPTED_USERS_SQL, False),
     (documents.document_preview, documents.DOCUMENT_PREVIEW_SQL, False),
+    (audits.user_name_spellings, audits.USER_NAME_SPELLINGS_SQL, False),
+    (audits.late_files, audits.LATE_FILES_SQL, False),
 ]
 
 
+def test_late_files_at_larger_scale(spark, data_root):
+    import os
+
+    base = os.path.join(data_root, "sf0.1")
+    assert_matches_sql(audits.late_files(spark, base), audits.LATE_FILES_SQL, base)
+
+
 @pytest.mark.parametrize("job,sql,ordered", JOBS, ids=[j[0].__name__ for j in JOBS])
 def test_job_matches_sql(spark, sf001, job, sql, ordered):
     assert_matches_sql(job(spark, sf001), sql, sf001, ordered)
