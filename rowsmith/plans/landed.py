@@ -29,9 +29,6 @@ from rowsmith.sources.json_lines import (
 )
 from rowsmith.sources.tables import landed_lines, spread_for_cpu
 
-# The typed user record that validated lines are bound to.
-TYPED_USER = {"id": "int", "name": "string", "age": "string"}
-
 # ---------------------------------------------------------------------------
 # SQL stating the expected result of the landed-line jobs (run in DuckDB). ``user_json`` is the landed
 # table. DuckDB's JSON reader accepts a trailing comma before a closing

@@ -34,4 +34,4 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """A text folder read back with each line's file and place, so the order in
     which the lines were written can be checked: ``file``, ``value``."""
-    return spark.read.text(path).select(F.input_file_name().alias("file"), "value")
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")

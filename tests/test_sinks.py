@@ -1,4 +1,5 @@
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -47,7 +48,7 @@ def test_order_across_files(spark):
     # Within each file lines are in list order, and files follow each other.
     ordered = []
     for f in sorted({r.file for r in rows}):
-        with open(f.replace("file://", "")) as fh:
+        with open(urlparse(f).path) as fh:
             ordered += fh.read().splitlines()
     assert ordered == [f"n{i:03d}" for i in range(100)]
     assert len(by_file) == 100
