@@ -210,10 +210,8 @@ def fold_partitions(
     out_schema = StructType(key_fields + list(agg.state_struct().fields))
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow as pa_  # executors import on their own
-
-        arrow_schema = pa_.schema(
-            [pa_.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields]
+        arrow_schema = pa.schema(
+            [pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields]
         )
         if not keys:
             state = agg.zero()
@@ -225,7 +223,7 @@ def fold_partitions(
         for b in batches:
             if b.num_rows == 0:
                 continue
-            table = pa_.Table.from_batches([b])
+            table = pa.Table.from_batches([b])
             grouped = table.group_by(keys, use_threads=False).aggregate([(_VALUE, "list")])
             key_cols = [grouped.column(k).to_pylist() for k in keys]
             lists = grouped.column(f"{_VALUE}_list")
