@@ -83,6 +83,20 @@ def validated_lines(lines: DataFrame, keep: Sequence[str] = LANDED_COLUMNS) -> D
     )
 
 
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+def with_outcome(validated: DataFrame) -> DataFrame:
+    """Tag validated lines with ``outcome`` (accepted or rejected) so one write
+    partitioned by it holds the users table and the quarantine table side by
+    side. Accepted lines drop their raw text, which only the quarantine keeps."""
+    ok = F.col("reason").isNull()
+    return validated.withColumn("value", F.when(~ok, F.col("value"))).withColumn(
+        "outcome", F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    )
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """Accepted lines as users: line_id, id INT, name, age BIGINT."""
     return validated.where(F.col("reason").isNull()).select("line_id", "id", "name", "age")

@@ -16,7 +16,14 @@ from rowsmith.functions.text import row_text
 from rowsmith.operators.aggregates import IntegerMean, register_aggregate
 from rowsmith.operators.preview import CELL_WIDTH, PREVIEW_ROWS, first_by_key, text_cells
 from rowsmith.operators.projections import bindable, field_at, select_columns
-from rowsmith.operators.validation import accepted, rejected, validated_lines
+from rowsmith.operators.validation import (
+    ACCEPTED,
+    REJECTED,
+    accepted,
+    rejected,
+    validated_lines,
+    with_outcome,
+)
 from rowsmith.session import new_dir
 from rowsmith.sinks.callbacks import FileRecorder, deliver, read_recorded
 from rowsmith.sinks.tables import commit_tables, read_committed
@@ -306,13 +313,7 @@ def ingest_users(spark: SparkSession, base: str, out: str | None = None) -> Data
     table partitioned by outcome, and the two tables are its two partitions.
     """
     root = out or new_dir(spark, "ingest")
-    checked = validated_lines(lines_to_parse(spark, base)).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    )
-    # Accepted lines need not keep their raw text.
-    checked = checked.withColumn(
-        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
-    )
+    checked = with_outcome(validated_lines(lines_to_parse(spark, base)))
     commit_tables(spark, root, {"validated": checked}, partition_by={"validated": ["outcome"]})
     return users_of(spark, root)
 
@@ -320,13 +321,13 @@ def ingest_users(spark: SparkSession, base: str, out: str | None = None) -> Data
 def users_of(spark: SparkSession, root: str) -> DataFrame:
     """The users table of a committed ingest."""
     v = read_committed(spark, root, "validated")
-    return accepted(v.where(F.col("outcome") == "accepted"))
+    return accepted(v.where(F.col("outcome") == ACCEPTED))
 
 
 def quarantine_of(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table of a committed ingest."""
     v = read_committed(spark, root, "validated")
-    return rejected(v.where(F.col("outcome") == "rejected"))
+    return rejected(v.where(F.col("outcome") == REJECTED))
 
 
 def typed_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.aggregates import EXACT_TOTAL, exact_total, finish_mean
-from rowsmith.operators.validation import accepted, rejected, validated_lines
+from rowsmith.operators.validation import (
+    ACCEPTED,
+    REJECTED,
+    accepted,
+    rejected,
+    validated_lines,
+    with_outcome,
+)
 from rowsmith.sources.json_lines import user_records
 
 # Schema of a landed line.
@@ -54,10 +61,7 @@ def start_ingest(
     ``available_now`` the query processes what has landed and stops;
     otherwise it runs on a ``processing_time`` trigger until stopped.
     """
-    checked = validated_lines(landed_stream(spark, landing))
-    checked = checked.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    ).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    checked = with_outcome(validated_lines(landed_stream(spark, landing)))
     writer = (
         checked.writeStream.format("parquet")
         .outputMode("append")
@@ -70,12 +74,12 @@ def start_ingest(
 
 def users_table(spark: SparkSession, out: str) -> DataFrame:
     """Accepted lines committed by the ingest query: line_id, id, name, age."""
-    return accepted(spark.read.parquet(out).where(F.col("outcome") == "accepted"))
+    return accepted(spark.read.parquet(out).where(F.col("outcome") == ACCEPTED))
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines committed by the ingest query, with their reason."""
-    return rejected(spark.read.parquet(out).where(F.col("outcome") == "rejected"))
+    return rejected(spark.read.parquet(out).where(F.col("outcome") == REJECTED))
 
 
 def start_mean_age(
