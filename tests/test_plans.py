@@ -104,3 +104,28 @@ def test_name_key_function(spark, sf001):
     for r in out.limit(200).collect():
         assert r.name_key == users.name_key(r.name)
     assert users.name_key("  Renée  Ann\t") == "renée ann"
+
+
+def _assert_scan_equals_json_read(spark, base):
+    """Brute-force check: the same lines written as a JSON Lines file and read
+    by Spark's own JSON reader give the same schema and rows."""
+    from rowsmith.session import new_dir
+
+    path = new_dir(spark, "t_jsonl")
+    landed.landed_lines(spark, base).select("value").coalesce(1).write.text(path)
+    # Spark refuses queries on a raw JSON scan that touch only the corrupt
+    # record column, so the read is materialised first.
+    native = spark.read.json(path).cache()
+    ours = landed.scan_with_inferred_schema(spark, base).drop("line_id")
+    assert ours.schema == native.schema
+    assert ours.count() == native.count()
+    assert ours.exceptAll(native).count() == 0 and native.exceptAll(ours).count() == 0
+    native.unpersist()
+
+
+def test_scan_inferred_equals_a_schema_less_json_read(spark, sf001):
+    _assert_scan_equals_json_read(spark, sf001)
+
+
+def test_scan_inferred_equals_a_schema_less_json_read_odd(spark, odd):
+    _assert_scan_equals_json_read(spark, odd)
