@@ -102,8 +102,10 @@ def parse_records(
     ddl = ", ".join(
         f"`{f}` {t if t in _NATIVE_TYPES else 'variant'}" for f, t in types.items()
     )
+    # Permissive parsing is the default; passing no options also lets Catalyst
+    # cut the parsed schema down to the fields a query uses.
     parsed = lines.where(~is_blank(value_col)).select(
-        *keep, F.from_json(F.col(value_col), ddl, {"mode": "PERMISSIVE"}).alias(_PARSED)
+        *keep, F.from_json(F.col(value_col), ddl).alias(_PARSED)
     )
     fields = []
     for f, t in types.items():

@@ -38,3 +38,8 @@ def test_spellings_combine_map_side(spark, sf001):
     plan = _plan(audits.user_name_spellings(spark, sf001))
     # Both phases aggregate partially before their exchange; nothing collects a list.
     assert plan.count("partial_count") >= 2 and "collect_list" not in plan
+
+
+def test_single_field_jobs_parse_only_that_field(spark, sf001):
+    plan = landed.ages_sql(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(id," not in plan and "StructField(name," not in plan
