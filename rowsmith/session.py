@@ -66,25 +66,34 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application.
 
     Python functions defined here (UDFs, folds, callbacks) are pickled by
-    module path, so executors must import ``rowsmith``. The package is zipped on
-    the driver and handed to ``addPyFile``, which copies it to every executor.
+    module path, so executors must import ``rowsmith``. The package is zipped
+    into the shared folder and handed to ``addPyFile``, which makes every
+    executor fetch it.
     """
+    import io
     import os
     import zipfile
 
+    from pyarrow import fs
+
     import rowsmith
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(rowsmith.__file__))
-    staging = tempfile.mkdtemp(prefix="rowsmith-pyfiles-")
-    archive = os.path.join(staging, "rowsmith.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = new_dir(spark, "pyfiles")
+    uri = target if "://" in target else "file://" + os.path.abspath(target)
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    filesystem.create_dir(root, recursive=True)
+    with filesystem.open_output_stream(f"{root}/rowsmith.zip") as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(f"{target}/rowsmith.zip")
     _SHIPPED.add(sc.applicationId)
