@@ -98,12 +98,18 @@ def with_outcome(validated: DataFrame) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
-    """Accepted lines as users: line_id, id INT, name, age BIGINT."""
+    """Accepted lines as users: line_id, id INT, name, age BIGINT.
+
+    Apply it to written, validated lines. On lines still being parsed the
+    optimizer pushes the reason filter below the parse and parses once per
+    condition, so jobs write ``with_outcome`` partitioned and read a partition.
+    """
     return validated.where(F.col("reason").isNull()).select("line_id", "id", "name", "age")
 
 
 def rejected(validated: DataFrame) -> DataFrame:
-    """Rejected lines: line_id, file_name, line_no, value, reason."""
+    """Rejected lines: line_id, file_name, line_no, value, reason (apply it to
+    written, validated lines, as with ``accepted``)."""
     return validated.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "value", "reason"
     )

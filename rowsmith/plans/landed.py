@@ -298,10 +298,20 @@ def callback_delivery(spark: SparkSession, base: str, out: str | None = None) ->
 
 def quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Validate every landed line, write the rejected ones to a committed
-    quarantine table and return it: line_id, file_name, line_no, value, reason."""
-    root = out or new_dir(spark, "quarantine")
-    commit_tables(spark, root, {"quarantine": rejected(validated_lines(lines_to_parse(spark, base)))})
-    return read_committed(spark, root, "quarantine")
+    quarantine table and return it: line_id, file_name, line_no, value, reason.
+
+    The validated lines are written once, partitioned by outcome, and the
+    quarantine is the rejected partition. Filtering on the reason instead would
+    let the optimizer push that filter below the parse and evaluate the JSON
+    parse once per condition it inlines.
+    """
+    return quarantine_of(spark, _commit_validated(spark, base, out or new_dir(spark, "quarantine")))
+
+
+def _commit_validated(spark: SparkSession, base: str, root: str) -> str:
+    checked = with_outcome(validated_lines(lines_to_parse(spark, base)))
+    commit_tables(spark, root, {"validated": checked}, partition_by={"validated": ["outcome"]})
+    return root
 
 
 def ingest_users(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -312,10 +322,7 @@ def ingest_users(spark: SparkSession, base: str, out: str | None = None) -> Data
     Lines are parsed and validated once: the validated set is written as one
     table partitioned by outcome, and the two tables are its two partitions.
     """
-    root = out or new_dir(spark, "ingest")
-    checked = with_outcome(validated_lines(lines_to_parse(spark, base)))
-    commit_tables(spark, root, {"validated": checked}, partition_by={"validated": ["outcome"]})
-    return users_of(spark, root)
+    return users_of(spark, _commit_validated(spark, base, out or new_dir(spark, "ingest")))
 
 
 def users_of(spark: SparkSession, root: str) -> DataFrame:
