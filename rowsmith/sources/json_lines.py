@@ -126,10 +126,10 @@ def user_records(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFr
 _KINDS = "kinds"
 
 
-def _line_field_kinds(value: Column) -> Column:
-    """Per line, an array of (field, kind) pairs: one per top-level key of an
-    object line, or a single (_corrupt_record, STRING) for any other line."""
-    obj = F.from_json(value, "map<string, variant>", {"mode": "PERMISSIVE"})
+def _line_field_kinds(obj: Column) -> Column:
+    """Per line, an array of (field, kind) pairs from the line parsed as a map:
+    one per top-level key of an object line, or a single (_corrupt_record,
+    STRING) for any other line (a null map)."""
     per_key = F.transform(
         F.map_entries(obj),
         lambda e: F.struct(e["key"].alias("field"), json_kind(e["value"]).alias("kind")),
@@ -170,9 +170,12 @@ def infer_schema_table(lines: DataFrame, value_col: str = "value") -> DataFrame:
     one small row per field and partition crosses the shuffle. Positions number
     the fields from 0 in code-point order of the name, as the scan sorts them.
     """
-    pairs = lines.where(~is_blank(value_col)).select(
-        F.explode(_line_field_kinds(F.col(value_col))).alias("fk")
+    # The parse gets a projection of its own, so each line is parsed once
+    # although the pairs refer to the parsed map twice.
+    maps = lines.where(~is_blank(value_col)).select(
+        F.from_json(F.col(value_col), "map<string, variant>").alias("obj")
     )
+    pairs = maps.select(F.explode(_line_field_kinds(F.col("obj"))).alias("fk"))
     per_field = pairs.groupBy(F.col("fk.field").alias("field")).agg(
         F.collect_set("fk.kind").alias(_KINDS)
     )
