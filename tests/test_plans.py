@@ -3,7 +3,7 @@
 import pytest
 
 from rowsmith.plans import audits, documents, landed, lists, users
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, duck
 
 JOBS = [
     (lists.distribute_names, lists.NAME_LIST_SQL, False),
@@ -129,3 +129,22 @@ def test_scan_inferred_equals_a_schema_less_json_read(spark, sf001):
 
 def test_scan_inferred_equals_a_schema_less_json_read_odd(spark, odd):
     _assert_scan_equals_json_read(spark, odd)
+
+
+def test_names_folder_keeps_list_order_across_files(spark, sf001):
+    """The part files, read in name order and joined, are exactly the list in
+    position order, each element followed by a line break ('null' for null)."""
+    import glob
+    import os
+    from urllib.parse import urlparse
+
+    from rowsmith.session import new_dir
+
+    out = new_dir(spark, "t_names_order")
+    lists.names_to_text_folder(spark, sf001, out=out, num_partitions=5)
+    folder = urlparse(out).path if "://" in out else out
+    parts = sorted(glob.glob(os.path.join(folder, "part-*")))
+    assert len(parts) == 5
+    written = "".join(open(p, encoding="utf-8").read() for p in parts)
+    names = duck(sf001).execute("SELECT value FROM name_list ORDER BY pos").fetchall()
+    assert written == "".join(("null" if v is None else v) + "\n" for (v,) in names)
