@@ -188,7 +188,9 @@ class LongestName(MergeableAggregate):
             return b
         if b["best"] is None:
             return a
-        if (b["length"], _neg(b["best"])) > (a["length"], _neg(a["best"])):
+        # Python compares strings by code point, as the tie rule asks.
+        longer = b["length"] > a["length"]
+        if longer or (b["length"] == a["length"] and b["best"] < a["best"]):
             return b
         return a
 
@@ -196,11 +198,6 @@ class LongestName(MergeableAggregate):
         return state["best"]
 
 
-def _neg(s: str) -> tuple:
-    """Sort key that makes the smaller string rank higher."""
-    return tuple(-ord(ch) for ch in s) + (1,)
-
-
 def registered_aggregate_function(spark: SparkSession, base: str) -> DataFrame:
     """Make the ``LongestName`` aggregate callable by name in SQL and find the
     longest user name, all in SQL.
