@@ -180,8 +180,9 @@ FROM per_field
 
 
 def lines_to_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Landed lines, spread over every core when the scan has fewer splits."""
-    return spread_for_cpu(landed_lines(spark, base))
+    """Landed lines, spread over every core when the scan has fewer splits
+    (hashed on the line id, which is unique)."""
+    return spread_for_cpu(landed_lines(spark, base), key="line_id")
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:

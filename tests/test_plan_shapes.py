@@ -21,7 +21,10 @@ def test_mean_aggregates_before_the_exchange(spark, sf001):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(landed.ages_sql(spark, sf001))
-    assert "ReadSchema: struct<value:string>" in plan
+    read = plan[plan.index("ReadSchema:"):]
+    # The line text, plus the line id when a small scan is spread by it.
+    assert "value:string" in read
+    assert "file_name" not in read and "line_no" not in read and "landed_at" not in read
 
 
 def test_document_preview_pushes_the_id_cutoff(spark, sf001):
