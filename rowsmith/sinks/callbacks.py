@@ -53,12 +53,14 @@ class FileRecorder:
     """Records every row it is handed as Parquet files under ``folder``.
 
     ``folder`` may be a local path or any URI that pyarrow's file systems open
-    (HDFS, S3, GCS), so executors on any node write to the same place.
+    (HDFS, S3, GCS), so executors on any node write to the same place. A task
+    holds at most ``flush_rows`` rows before writing them out.
     """
 
-    def __init__(self, folder: str, columns: Sequence[str]):
+    def __init__(self, folder: str, columns: Sequence[str], flush_rows: int = _FLUSH_ROWS):
         self.folder = folder.rstrip("/")
         self.columns = list(columns)
+        self.flush_rows = flush_rows
 
     def open(self, partition_id: int, attempt: int) -> _AttemptRecorder:
         return _AttemptRecorder(self, partition_id, attempt)
@@ -82,7 +84,7 @@ class _AttemptRecorder:
 
     def __call__(self, row: Row) -> None:
         self.rows.append(tuple(row[c] for c in self.owner.columns))
-        if len(self.rows) >= _FLUSH_ROWS:
+        if len(self.rows) >= self.owner.flush_rows:
             self._flush()
 
     def _flush(self) -> None:
