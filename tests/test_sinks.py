@@ -82,3 +82,19 @@ def test_commit_tables_rerun_gives_one_clean_version(spark):
     commit_tables(spark, root, {"t": df})
     commit_tables(spark, root, {"t": df})
     assert sorted(r.x for r in read_committed(spark, root, "t").collect()) == [1, 2]
+
+
+def test_failed_run_stays_invisible(spark):
+    from pyspark.sql import functions as F
+
+    root = new_dir(spark, "t_fail")
+    good = spark.createDataFrame([(1,), (2,)], "x long")
+    # The second table's job fails after the first table is written.
+    bad = good.select(F.when(F.col("x") == 2, F.raise_error(F.lit("lost (made up for the test)"))).otherwise(F.col("x")).alias("x"))
+    commit_tables(spark, root, {"a": good})
+    with pytest.raises(PySparkException):
+        commit_tables(spark, root, {"a": good.select((F.col("x") * 10).alias("x")), "b": bad})
+    # Readers still see the last complete run.
+    assert sorted(r.x for r in read_committed(spark, root, "a").collect()) == [1, 2]
+    commit_tables(spark, root, {"a": good, "b": good})
+    assert sorted(r.x for r in read_committed(spark, root, "b").collect()) == [1, 2]
