@@ -132,7 +132,7 @@ def _line_field_kinds(obj: Column) -> Column:
     STRING) for any other line (a null map)."""
     per_key = F.transform(
         F.map_entries(obj),
-        lambda e: F.struct(e["key"].alias("field"), json_kind(e["value"]).alias("kind")),
+        lambda e: F.struct(e["key"].alias("field"), _coarse_kind(json_kind(e["value"])).alias("kind")),
     )
     corrupt = F.array(
         F.struct(F.lit(CORRUPT_RECORD).alias("field"), F.lit("STRING").alias("kind"))
@@ -140,6 +140,20 @@ def _line_field_kinds(obj: Column) -> Column:
     return F.when(obj.isNull(), corrupt).otherwise(per_key)
 
 
+def _coarse_kind(kind: Column) -> Column:
+    """The kinds inference tells apart, from a fixed, small vocabulary: an
+    object's kind spells out its whole schema, so objects (and arrays of
+    anything but strings) are folded into one kind each and a field's set of
+    kinds stays small however varied its values are."""
+    return (
+        F.when(kind.startswith("OBJECT"), F.lit("OBJECT"))
+        .when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), kind)
+        .when(kind.startswith("ARRAY"), F.lit("ARRAY"))
+        .when(kind.startswith("DECIMAL"), F.lit("DECIMAL"))
+        .otherwise(kind)
+    )
+
+
 def _merged_type(kinds: Column) -> Column:
     """Spark's JSON inference rule over the set of kinds a field held.
 
@@ -148,9 +162,7 @@ def _merged_type(kinds: Column) -> Column:
     fields that were only ever null give STRING.
     """
     ks = F.filter(kinds, lambda k: k != F.lit("VOID"))
-    numeric = F.forall(
-        ks, lambda k: k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-    )
+    numeric = F.forall(ks, lambda k: k.isin("BIGINT", "DOUBLE", "FLOAT", "DECIMAL"))
     string_arrays = F.forall(ks, lambda k: k.isin("ARRAY<STRING>", "ARRAY<VOID>"))
     return (
         F.when(F.size(ks) == 0, F.lit("STRING"))
