@@ -44,6 +44,11 @@ _ACCEPTED_KINDS: dict[str, tuple[str, ...]] = {
 _PARSED = "__parsed"
 
 
+def _quoted(name: str) -> str:
+    """A field name as a DDL identifier; any backtick in it is doubled."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_blank(value: str | Column = "value") -> Column:
     """True for a line that is empty or holds only JSON white space."""
     col = F.col(value) if isinstance(value, str) else value
@@ -70,7 +75,7 @@ def parse_variants(value: Column, fields: Sequence[str]) -> Column:
     corrupt-record flag. Blank lines give a null struct. With every field a
     VARIANT no value can fail conversion, so the flag is set exactly for lines
     that are not one JSON object."""
-    ddl = ", ".join(f"`{f}` variant" for f in fields) + f", `{CORRUPT_RECORD}` string"
+    ddl = ", ".join(f"{_quoted(f)} variant" for f in fields) + f", {_quoted(CORRUPT_RECORD)} string"
     return F.from_json(
         value,
         ddl,
@@ -100,7 +105,7 @@ def parse_records(
     """
     types = {f: t.lower() for f, t in record.items()}
     ddl = ", ".join(
-        f"`{f}` {t if t in _NATIVE_TYPES else 'variant'}" for f, t in types.items()
+        f"{_quoted(f)} {t if t in _NATIVE_TYPES else 'variant'}" for f, t in types.items()
     )
     # Permissive parsing is the default; passing no options also lets Catalyst
     # cut the parsed schema down to the fields a query uses.
@@ -109,7 +114,7 @@ def parse_records(
     )
     fields = []
     for f, t in types.items():
-        raw = F.col(f"{_PARSED}.`{f}`")
+        raw = F.col(_PARSED).getField(f)
         fields.append((raw if t in _NATIVE_TYPES else typed_value(raw, t)).alias(f))
     return parsed.select(*keep, *fields)
 
@@ -212,7 +217,7 @@ def inferred_struct(lines: DataFrame, value_col: str = "value") -> StructType:
     Only the schema (one row per field) reaches the driver.
     """
     rows = infer_schema_table(lines, value_col).orderBy("position").collect()
-    ddl = ", ".join(f"`{r['field']}` {r['type']}" for r in rows)
+    ddl = ", ".join(f"{_quoted(r['field'])} {r['type']}" for r in rows)
     return StructType.fromDDL(ddl) if ddl else StructType([])
 
 
@@ -234,4 +239,4 @@ def scan_inferred(
     parsed = lines.where(~is_blank(value_col)).select(
         *keep, F.from_json(F.col(value_col), schema, options).alias(_PARSED)
     )
-    return parsed.select(*keep, *[F.col(f"{_PARSED}.`{n}`").alias(n) for n in schema.names])
+    return parsed.select(*keep, *[F.col(_PARSED).getField(n).alias(n) for n in schema.names])

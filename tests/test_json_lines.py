@@ -101,3 +101,12 @@ def test_validation_reasons(lines):
     assert got[12] is None
     assert got[14] is None
     assert 1 not in got and 2 not in got and 13 not in got
+
+
+def test_scan_inferred_with_unusual_keys(spark):
+    # Made-up lines whose keys need quoting.
+    rows = [(0, '{"a`b": 1, "c d": "x", "Ü": 2}'), (1, '{"a`b": 3}')]
+    df = spark.createDataFrame(rows, "line_id long, value string")
+    out = scan_inferred(df).orderBy("line_id")
+    assert out.columns == ["line_id", "a`b", "c d", "Ü"]
+    assert [tuple(r) for r in out.collect()] == [(0, 1, "x", 2), (1, 3, None, None)]
