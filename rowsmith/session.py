@@ -34,24 +34,35 @@ def build_session(app_name: str = "rowsmith", master: str | None = None) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs, as URI or path, without a trailing slash.
 
-    Reads ``spark.checkpoint.dir``. When it is unset in a local session, creates
-    a fresh local folder, records it in the session and uses it from then on.
-    A cluster session must name a shared folder: a folder on the driver's disk
-    is not visible to executors on other machines.
+    Reads ``spark.checkpoint.dir``, or the checkpoint folder already set on the
+    context. When neither is set in a local session, creates a fresh local
+    folder and makes it the context's checkpoint folder, so later calls find
+    it. A cluster session must name a shared folder: a folder on the driver's
+    disk is not visible to executors on other machines.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach "
-                "(HDFS, object store or shared mount) before running jobs that write"
-            )
-        configured = tempfile.mkdtemp(prefix="rowsmith-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, configured)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return _plain(configured)
+    current = sc.getCheckpointDir()
+    if current:
+        return _plain(current)
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach "
+            "(HDFS, object store or shared mount) before running jobs that write"
+        )
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="rowsmith-"))
+    return _plain(sc.getCheckpointDir())
+
+
+def _plain(path: str) -> str:
+    """A local ``file:`` URI as a plain path; other URIs and paths unchanged."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path.rstrip("/")
 
 
 def new_dir(spark: SparkSession, label: str) -> str:

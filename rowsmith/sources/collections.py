@@ -55,6 +55,12 @@ def in_list_order(df: DataFrame, num_partitions: int | None = None) -> DataFrame
     Range partitioning on ``pos`` gives each partition a contiguous run of the
     list, and partition i precedes partition i + 1; sorting within partitions
     puts each run in order. The sort runs in parallel, one partition per task.
+    Without ``num_partitions`` adaptive execution merges neighbouring ranges
+    into partitions of its advisory size, which keeps the order and avoids a
+    file per handful of elements.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "pos").sortWithinPartitions("pos")
+    if num_partitions is None:
+        placed = df.repartitionByRange(F.col("pos"))
+    else:
+        placed = df.repartitionByRange(num_partitions, F.col("pos"))
+    return placed.sortWithinPartitions("pos")
