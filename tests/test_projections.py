@@ -82,3 +82,17 @@ def test_map_function_is_lazy_and_typed(spark):
     assert [r.value for r in out.collect()] == ["#3", "#4", "#5", "#6"]
     native = map_values(ints, lambda c: c * 10)
     assert [r.value for r in native.orderBy("pos").collect()] == [10, 20, 30, 40]
+
+
+def test_overflow_errors_do_not_depend_on_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        ints = distribute(spark, [2147483647], "int")
+        with pytest.raises(PySparkException, match="ARITHMETIC_OVERFLOW"):
+            ints.select(add_constant("value", 2)).collect()
+        users = spark.createDataFrame([(1, 3000000000, "x")], "age long, id long, name string")
+        with pytest.raises(PySparkException, match="CAST_OVERFLOW"):
+            bind_record(users, {"id": "int", "name": "string", "age": "string"}).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
