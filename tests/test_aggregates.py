@@ -94,3 +94,32 @@ def test_grouped_fold_emits_early_and_still_merges(spark, monkeypatch):
         vals = [v for kk, v in rows if kk == k]
         want[k] = sum(vals) // len(vals)
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            # A hot key drawn most of the time, other keys rarely, null keys too.
+            st.one_of(st.just("hot"), st.just("hot"), st.just("hot"), st.none(), st.text(max_size=3)),
+            st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)),
+        ),
+        max_size=80,
+    ),
+    partitions=st.integers(1, 5),
+)
+def test_grouped_mean_matches_brute_force(spark, rows, partitions):
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    want = {}
+    for k, vals in groups.items():
+        present = [v for v in vals if v is not None]
+        if not present:
+            want[k] = None
+        else:
+            q = abs(sum(present)) // len(present)
+            want[k] = q if sum(present) >= 0 else -q
+    df = spark.createDataFrame(rows, "k string, v long").repartition(partitions)
+    got = {r.k: r.result for r in aggregate_column(df, IntegerMean(), "v", ["k"]).collect()}
+    assert got == want
