@@ -95,6 +95,11 @@ class MergeableAggregate:
 
     state_schema: str | StructType = ""
     result_type: str | DataType = ""
+    # Optional: how each state field merges when every field merges on its own
+    # by a built-in aggregate ("sum", "min" or "max"). States then merge with
+    # Spark's own aggregates, partial step included, and only ``finish`` runs
+    # in Python.
+    field_merges: dict[str, str] | None = None
 
     def zero(self) -> dict[str, Any]:
         raise NotImplementedError
@@ -150,6 +155,7 @@ class IntegerMean(MergeableAggregate):
         [StructField("total", DecimalType(38, 0)), StructField("count", LongType())]
     )
     result_type = LongType()
+    field_merges = {"total": "sum", "count": "sum"}
 
     def zero(self) -> dict[str, Any]:
         return {"total": decimal.Decimal(0), "count": 0}
@@ -257,6 +263,26 @@ def merge_udf(agg: MergeableAggregate):
     return _grouped_agg_udf(merge_finish, agg.result_type)
 
 
+def finish_udf(agg: MergeableAggregate):
+    """An Arrow scalar UDF that finishes merged states, one Arrow batch at a time."""
+    agg.state_struct()
+    names = agg.state_names()
+    result = agg.result_type
+
+    def finish_batch(*columns: pa.Array) -> pa.Array:
+        rows = zip(*[c.to_pylist() for c in columns])
+        values = [agg.finish(dict(zip(names, row))) for row in rows]
+        return pa.array(values, type=_arrow_type(_as_type(result)))
+
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", UserWarning)
+        return F.arrow_udf(finish_batch, result, ArrowUDFType.SCALAR)
+
+
+def _as_type(t: str | DataType) -> DataType:
+    return t if isinstance(t, DataType) else StructType.fromDDL(f"v {t}").fields[0].dataType
+
+
 def _grouped_agg_udf(fn, result_type):
     """An Arrow grouped-aggregate UDF. The type is given explicitly because a
     variadic state merge has no type-hint form; PySpark's notice about
@@ -282,6 +308,21 @@ def aggregate_column(
     keys = list(group_by)
     states = fold_partitions(df, agg, column, keys)
     cols = [F.col(c) for c in agg.state_names()]
+    if agg.field_merges and set(agg.field_merges) == set(agg.state_names()):
+        # Native merge: built-in aggregates combine the states (map-side first),
+        # and the finish runs over Arrow batches of merged states.
+        if not keys:
+            zero = agg.zero()
+            zero_row = df.sparkSession.createDataFrame(
+                [tuple(zero[n] for n in agg.state_names())], agg.state_struct()
+            )
+            states = states.unionByName(zero_row)
+        merges = [
+            getattr(F, agg.field_merges[n])(n).cast(agg.state_struct()[n].dataType).alias(n)
+            for n in agg.state_names()
+        ]
+        merged = states.groupBy(*keys).agg(*merges)
+        return merged.select(*keys, finish_udf(agg)(*cols).alias(alias))
     if not keys:
         spark = df.sparkSession
         zero = agg.zero()
@@ -324,7 +365,7 @@ def fold_udtf(agg: MergeableAggregate):
 
 
 def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate) -> None:
-    """Make ``agg`` callable by name in SQL, in two forms.
+    """Make ``agg`` callable by name in SQL.
 
     * ``name(x)`` aggregates raw values in one call per group. Spark gives a
       Python aggregate no partial step, so each group's values reach one task,
@@ -334,7 +375,9 @@ def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate)
       no shuffle, and ``name_merge(s1, ..., sk)`` merges states and finishes:
       ``SELECT name_merge(s1, ..., sk) FROM name_fold(TABLE(SELECT x FROM v))``
       handles inputs of any size, since only one state per partition reaches
-      the merge.
+      the merge. ``name_finish(s1, ..., sk)`` finishes states merged by SQL's
+      own aggregates, for aggregates whose fields merge on their own (such as
+      ``name_finish(sum(total), sum(count))``).
     """
     agg.state_struct()
     ship_library(spark)
@@ -349,4 +392,5 @@ def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate)
 
     spark.udf.register(name, _grouped_agg_udf(one_call, agg.result_type))
     spark.udf.register(f"{name}_merge", merge_udf(agg))
+    spark.udf.register(f"{name}_finish", finish_udf(agg))
     spark.udtf.register(f"{name}_fold", fold_udtf(agg))

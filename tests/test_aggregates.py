@@ -123,3 +123,22 @@ def test_grouped_mean_matches_brute_force(spark, rows, partitions):
     df = spark.createDataFrame(rows, "k string, v long").repartition(partitions)
     got = {r.k: r.result for r in aggregate_column(df, IntegerMean(), "v", ["k"]).collect()}
     assert got == want
+
+
+def test_field_wise_states_merge_natively(spark):
+    df = spark.createDataFrame([(k % 7, k) for k in range(300)], "k long, v long").repartition(3)
+    out = aggregate_column(df, IntegerMean(), "v", ["k"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "ArrowAggregatePython" not in plan
+    got = {r.k: r.result for r in out.collect()}
+    assert got == {k: sum(range(k, 300, 7)) // len(range(k, 300, 7)) for k in range(7)}
+
+
+def test_sql_finish_over_native_merges(spark):
+    register_aggregate(spark, "meanOf", IntegerMean())
+    spark.range(1000, numPartitions=4).selectExpr("id AS v").createOrReplaceTempView("vals5")
+    q = spark.sql(
+        "SELECT meanOf_finish(sum(total), sum(count)) AS m "
+        "FROM meanOf_fold(TABLE(SELECT v FROM vals5))"
+    )
+    assert q.first()["m"] == 499
