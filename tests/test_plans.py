@@ -148,3 +148,10 @@ def test_names_folder_keeps_list_order_across_files(spark, sf001):
     written = "".join(open(p, encoding="utf-8").read() for p in parts)
     names = duck(sf001).execute("SELECT value FROM name_list ORDER BY pos").fetchall()
     assert written == "".join(("null" if v is None else v) + "\n" for (v,) in names)
+
+
+def test_fetch_in_order_streams_rows_by_position(spark, sf001):
+    rows = list(lists.fetch_in_order(lists.ints_add_two(spark, sf001).repartition(5)))
+    positions = [r.pos for r in rows]
+    assert positions == sorted(positions)
+    assert len(rows) == duck(sf001).execute("SELECT count(*) FROM int_list").fetchone()[0]
