@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.registry import register_prefix_function
-from rowsmith.functions.text import row_text
+from rowsmith.functions.text import joined_line, row_text
 from rowsmith.operators.aggregates import IntegerMean, register_aggregate
 from rowsmith.operators.preview import CELL_WIDTH, PREVIEW_ROWS, first_by_key, text_cells
 from rowsmith.operators.projections import bindable, field_at, select_columns
@@ -356,16 +356,7 @@ def typed_lines(spark: SparkSession, base: str, out: str | None = None) -> DataF
         F.col("age").cast("string").alias("age"),
         F.when(ok, F.lit("bound")).otherwise(F.lit("unbindable_id")).alias("outcome"),
     ).withColumn(
-        "line",
-        F.when(
-            F.col("outcome") == "bound",
-            F.concat_ws(
-                ",",
-                F.col("id").cast("string"),
-                F.coalesce("name", F.lit("null")),
-                F.coalesce("age", F.lit("null")),
-            ),
-        ),
+        "line", F.when(F.col("outcome") == "bound", joined_line(["id", "name", "age"]))
     )
     commit_tables(spark, root, {"bound": bound}, partition_by={"bound": ["outcome"]})
     table = read_committed(spark, root, "bound")
