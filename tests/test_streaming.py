@@ -37,3 +37,31 @@ def test_stream_ingest_survives_restarts(spark, sf001):
     state = current_mean_age(spark, f"{root}/mean").first()
     expected = landed.mean_age_sql(spark, sf001).first()["avg_age"]
     assert state["avg_age"] == expected
+
+
+def test_running_stream_takes_in_new_files_and_resumes(spark, sf001):
+    root = new_dir(spark, "t_stream_run")
+    lines = landed_lines(spark, sf001)
+    steps = [(0, 15_000), (15_000, 30_000), (30_000, 10**12)]
+
+    def land(lo, hi):
+        lines.where((F.col("line_id") >= lo) & (F.col("line_id") < hi)).write.mode("append").parquet(
+            f"{root}/landing"
+        )
+
+    land(*steps[0])
+    query = start_ingest(
+        spark, f"{root}/landing", f"{root}/out", f"{root}/ck",
+        available_now=False, processing_time="1 second",
+    )
+    query.processAllAvailable()
+    land(*steps[1])
+    query.processAllAvailable()
+    query.stop()
+    # Files that land while nothing runs are taken in by the next start.
+    land(*steps[2])
+    await_all([start_ingest(spark, f"{root}/landing", f"{root}/out", f"{root}/ck")])
+    batch = landed.ingest_users(spark, sf001)
+    streamed = users_table(spark, f"{root}/out")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
