@@ -364,7 +364,56 @@ def fold_udtf(agg: MergeableAggregate):
     return F.arrow_udtf(Fold, returnType=agg.state_struct())
 
 
-def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate) -> None:
+def fold_by_udtf(agg: MergeableAggregate, key_schema: str | StructType):
+    """An Arrow table function that folds its input into one state per group
+    key and input partition: ``name_fold_by(TABLE(SELECT k1, ..., x FROM v))``,
+    keys first and the value last, key types as declared in ``key_schema``.
+
+    It runs in the scan's tasks, so raw rows never cross a shuffle; a hot key
+    yields one state per partition. States are emitted early whenever
+    ``MAX_FOLD_STATES`` groups are held, so memory stays bounded.
+    """
+    agg.state_struct()
+    keys = key_schema if isinstance(key_schema, StructType) else StructType.fromDDL(key_schema)
+    key_names = keys.names
+    out = StructType(list(keys.fields) + list(agg.state_struct().fields))
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out.fields])
+    max_states = MAX_FOLD_STATES
+
+    class FoldBy:
+        def __init__(self):
+            self.states: dict[tuple, dict] = {}
+
+        def eval(self, batch: pa.RecordBatch):
+            table = pa.Table.from_batches([batch]).rename_columns([*key_names, _VALUE])
+            grouped = table.group_by(key_names, use_threads=False).aggregate([(_VALUE, "list")])
+            key_cols = [grouped.column(k).to_pylist() for k in key_names]
+            lists = grouped.column(f"{_VALUE}_list")
+            for i in range(grouped.num_rows):
+                key = tuple(c[i] for c in key_cols)
+                state = self.states.get(key)
+                self.states[key] = agg.reduce(agg.zero() if state is None else state, lists[i].values)
+            if len(self.states) >= max_states:
+                yield self._emit()
+
+        def terminate(self):
+            if self.states:
+                yield self._emit()
+
+        def _emit(self) -> pa.Table:
+            states, self.states = self.states, {}
+            batch = _state_batch(agg, list(states), list(states.values()), key_names, arrow_schema)
+            return pa.Table.from_batches([batch])
+
+    return F.arrow_udtf(FoldBy, returnType=out)
+
+
+def register_aggregate(
+    spark: SparkSession,
+    name: str,
+    agg: MergeableAggregate,
+    key_schema: str | StructType | None = None,
+) -> None:
     """Make ``agg`` callable by name in SQL.
 
     * ``name(x)`` aggregates raw values in one call per group. Spark gives a
@@ -378,6 +427,10 @@ def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate)
       the merge. ``name_finish(s1, ..., sk)`` finishes states merged by SQL's
       own aggregates, for aggregates whose fields merge on their own (such as
       ``name_finish(sum(total), sum(count))``).
+    * With ``key_schema`` (the group keys' DDL, such as ``"id bigint"``), also
+      ``name_fold_by(TABLE(SELECT k, x FROM v))``, which folds per key and
+      partition; merge its states with ``GROUP BY k`` and ``name_merge`` or
+      ``name_finish``.
     """
     agg.state_struct()
     ship_library(spark)
@@ -393,4 +446,6 @@ def register_aggregate(spark: SparkSession, name: str, agg: MergeableAggregate)
     spark.udf.register(name, _grouped_agg_udf(one_call, agg.result_type))
     spark.udf.register(f"{name}_merge", merge_udf(agg))
     spark.udf.register(f"{name}_finish", finish_udf(agg))
+    if key_schema is not None:
+        spark.udtf.register(f"{name}_fold_by", fold_by_udtf(agg, key_schema))
     spark.udtf.register(f"{name}_fold", fold_udtf(agg))

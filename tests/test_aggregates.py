@@ -142,3 +142,31 @@ def test_sql_finish_over_native_merges(spark):
         "FROM meanOf_fold(TABLE(SELECT v FROM vals5))"
     )
     assert q.first()["m"] == 499
+
+
+def test_sql_keyed_fold_with_hot_key(spark):
+    register_aggregate(spark, "meanBy", IntegerMean(), key_schema="k string")
+    rows = [("hot" if i % 3 else f"k{i % 11}", i * 7 - 300) for i in range(2000)] + [(None, 5), ("k1", None)]
+    # A local relation already spans several partitions, with no shuffle.
+    spark.createDataFrame(rows, "k string, v long").createOrReplaceTempView("keyed")
+    q = spark.sql(
+        "SELECT k, meanBy_finish(sum(total), sum(count)) AS m "
+        "FROM meanBy_fold_by(TABLE(SELECT k, v FROM keyed)) GROUP BY k"
+    )
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    fold_at = plan.index("ArrowEvalPythonUDTF")
+    assert "Exchange" not in plan[fold_at:]  # the fold runs before any shuffle
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    want = {}
+    for k, vals in groups.items():
+        present = [v for v in vals if v is not None]
+        q_ = abs(sum(present)) // len(present)
+        want[k] = q_ if sum(present) >= 0 else -q_
+    assert {r.k: r.m for r in q.collect()} == want
+    merged = spark.sql(
+        "SELECT k, meanBy_merge(total, count) AS m "
+        "FROM meanBy_fold_by(TABLE(SELECT k, v FROM keyed)) GROUP BY k"
+    )
+    assert {r.k: r.m for r in merged.collect()} == want
