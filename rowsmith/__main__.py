@@ -50,6 +50,7 @@ JOBS = {
     "document-preview": documents.document_preview,
     "name-spellings": audits.user_name_spellings,
     "late-files": audits.late_files,
+    "resent-lines": audits.resent_lines,
 }
 
 

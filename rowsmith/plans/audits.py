@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.sources.json_lines import is_blank
 from rowsmith.sources.tables import landed_lines, user_rows
 
 # SQL stating the expected result of each report (run in DuckDB).
@@ -43,6 +44,15 @@ WHERE date_diff('day', named_day, CAST(timezone('UTC', first_landed) AS DATE)) >
 """
 
 
+RESENT_LINES_SQL = """
+SELECT value, CAST(count(*) AS BIGINT) AS copies, min(line_id) AS first_line_id,
+       max(line_id) AS last_line_id, CAST(count(DISTINCT file_name) AS BIGINT) AS files
+FROM user_json
+WHERE trim(value, ' ' || chr(9) || chr(10) || chr(13)) <> ''
+GROUP BY value HAVING count(*) > 1
+"""
+
+
 def name_spellings(users: DataFrame) -> DataFrame:
     """Per user id: records, distinct non-null spellings of the name, and the
     usual spelling (most records; ties go to the smallest in code-point order).
@@ -96,3 +106,38 @@ def late_files(spark: SparkSession, base: str) -> DataFrame:
         F.datediff(landed_day, named_day).cast("int").alias("days_late"),
     )
     return dated.where(F.col("days_late") >= 2)
+
+
+def resent_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Non-blank line texts that landed more than once: value, copies,
+    first_line_id, last_line_id and the number of files they came in.
+
+    Whole texts are compared, but only the lines that can repeat are shuffled
+    with their text. A first pass counts lines per (hash, length) of the text
+    with a map-side partial count, so 12 bytes per line cross the shuffle; a
+    semi join keeps the lines whose (hash, length) occurs more than once
+    (adaptive execution splits a hot key and broadcasts the candidate keys
+    only when their measured size allows); the exact grouping then runs on
+    those lines alone, with partial aggregation for texts sent many times.
+    """
+    lines = (
+        landed_lines(spark, base)
+        .select("line_id", "file_name", "value")
+        .where(~is_blank("value"))
+        .withColumn("h", F.xxhash64("value"))
+        .withColumn("n", F.length("value"))
+    )
+    repeated_keys = (
+        lines.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).select("h", "n")
+    )
+    candidates = lines.join(repeated_keys, ["h", "n"], "left_semi")
+    return (
+        candidates.groupBy("value")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("copies"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+            F.countDistinct("file_name").cast("bigint").alias("files"),
+        )
+        .where(F.col("copies") > 1)
+    )

@@ -37,6 +37,7 @@ JOBS = [
     (documents.document_preview, documents.DOCUMENT_PREVIEW_SQL, False),
     (audits.user_name_spellings, audits.USER_NAME_SPELLINGS_SQL, False),
     (audits.late_files, audits.LATE_FILES_SQL, False),
+    (audits.resent_lines, audits.RESENT_LINES_SQL, False),
 ]
 
 
