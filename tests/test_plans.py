@@ -153,3 +153,15 @@ def test_fetch_in_order_streams_rows_by_position(spark, sf001):
     positions = [r.pos for r in rows]
     assert positions == sorted(positions)
     assert len(rows) == duck(sf001).execute("SELECT count(*) FROM int_list").fetchone()[0]
+
+
+def test_late_files_do_not_depend_on_the_session_time_zone(spark, data_root):
+    import os
+
+    base = os.path.join(data_root, "sf0.1")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_matches_sql(audits.late_files(spark, base), audits.LATE_FILES_SQL, base)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
