@@ -36,11 +36,25 @@ from rowsmith.sources.json_lines import user_records
 LANDED_SCHEMA = "line_id bigint, file_name string, line_no int, value string, landed_at timestamp"
 
 
-def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines as a stream over the Parquet files in ``landing``."""
+def landed_stream(
+    spark: SparkSession,
+    landing: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
+) -> DataFrame:
+    """Landed lines as a stream over the Parquet files in ``landing``.
+
+    A file counts as new when it appears, so a file that lands days late is
+    taken in like any other. Spark skips files whose modification time lies
+    more than ``maxFileAge`` (7 days unless ``max_file_age`` says otherwise)
+    before the newest file it has seen; a landing that keeps the original
+    timestamps of late files needs a longer age.
+    """
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(landing)
 
 
