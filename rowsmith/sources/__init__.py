@@ -1 +1,26 @@
 """Sources: stored tables, plain lists and JSON Lines."""
+
+from rowsmith.sources.collections import distribute, in_list_order, list_table
+from rowsmith.sources.json_lines import (
+    infer_schema_table,
+    inferred_struct,
+    is_blank,
+    parse_records,
+    scan_inferred,
+    user_records,
+)
+from rowsmith.sources.tables import read_table, spread_for_cpu
+
+__all__ = [
+    "distribute",
+    "in_list_order",
+    "infer_schema_table",
+    "inferred_struct",
+    "is_blank",
+    "list_table",
+    "parse_records",
+    "read_table",
+    "scan_inferred",
+    "spread_for_cpu",
+    "user_records",
+]
