@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.common import checkpoint, components
+from rowsmith.session import ship_library
 from rowsmith.sources.tables import read_table
 
 SEED = 42
@@ -120,6 +121,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """(id, fingerprint, component_id) for every document; component_id is the smallest id that it is linked to,
     directly or over others, itself included."""
+    ship_library(docs.sparkSession)
     prints = checkpoint(docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
     return _with_components(prints, id_col, max_bits)
 
@@ -139,6 +141,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group: the one with the smallest id (of repeated ids, the smallest text hash; of rows that
     agree in both, any one). A group whose documents all lack an id keeps one of them too."""
+    ship_library(docs.sparkSession)
     text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     prints = docs.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col), text_hash.alias("hash")).alias("_row"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
     groups = _with_components(checkpoint(prints), "_row", max_bits)
