@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Runs of consecutive texts of about ``SLICE_BYTES``, each with the index of its first text."""
     if len(texts) == 0:
         return
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0).cast(pa.int64()))
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()))
     part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
     firsts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist()
     for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=True):
