@@ -21,9 +21,6 @@ Null texts count as empty: one end token. Repeated rows count as often as they o
 
 from __future__ import annotations
 
-import functools
-import os
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,15 +30,17 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.common import slices
+from rowsmith.llm.stored_arrays import every_part, joined, load, new_folder, packed_rows, part_of, save, schema
 from rowsmith.llm.words import mix, unmix, word_hashes
-from rowsmith.session import new_dir, ship_library
+from rowsmith.session import ship_library
 from rowsmith.sources.tables import read_table
 
 #: The end token's place among the word hashes.
 END = np.uint64(1)
 #: A task merges and sends its counts whenever it has so many tokens.
 TOKENS_AT_ONCE = 1 << 22
-_RUNS = "part int, keys binary, counts binary"
+_COLUMNS = ["keys", "counts"]
+_RUNS = schema(_COLUMNS)
 
 
 class Model(NamedTuple):
@@ -69,11 +68,6 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)
 
 
-def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Equal ranges of the 64-bit numbers, in order."""
-    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
 def _add_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in order, with the sum of their counts (without ``counts``: how often they occur)."""
     if counts is None:
@@ -86,46 +80,20 @@ def _add_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[firsts], np.add.reduceat(counts, firsts, axis=0) if len(keys) else counts
 
 
-def _runs(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each part of sorted keys."""
-    cuts = np.flatnonzero(np.diff(part)) + 1
-    rows = [(int(p[0]), k.tobytes(), c.tobytes()) for p, k, c in zip(np.split(part, cuts), np.split(keys, cuts), np.split(counts, cuts), strict=True) if len(p)]
-    columns = list(zip(*rows, strict=True)) or [[], [], []]
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())], ["part", "keys", "counts"])
-
-
-def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _save(folder: str, name: str, part: int, array: np.ndarray) -> None:
-    """Put an array in place in one step; a repeated task puts the same one there again."""
-    path = os.path.join(folder, f"{name}-{part}.npy")
-    own = f"{path}.{uuid.uuid4().hex}"
-    with open(own, "wb") as out:
-        np.save(out, array)
-    os.replace(own, path)
-
-
-@functools.lru_cache(maxsize=None)
-def _load(folder: str, name: str, part: int) -> np.ndarray:
-    return np.load(os.path.join(folder, f"{name}-{part}.npy"), mmap_mode="r")
-
-
 def _look_up(model: Model, keys: np.ndarray, key_name: str, names: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Of sorted keys: which are known, their index within all known keys of their part, and the values under ``names``."""
     known, at = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
     values = [np.zeros(len(keys), np.int64) for _ in names]
-    part = _part(keys, model.parts)
+    part = part_of(keys, model.parts)
     cuts = np.searchsorted(part, np.arange(model.parts + 1))
     for p in np.unique(part).tolist():
-        own, stored = slice(cuts[p], cuts[p + 1]), _load(model.folder, key_name, p)
+        own, stored = slice(cuts[p], cuts[p + 1]), load(model.folder, key_name, p)
         if len(stored):
             index = np.searchsorted(stored, keys[own])
             known[own] = stored[np.minimum(index, len(stored) - 1)] == keys[own]
             at[own] = np.where(known[own], index, 0)
             for value, name in zip(values, names, strict=True):
-                value[own] = np.where(known[own], _load(model.folder, name, p)[at[own]], 0)
+                value[own] = np.where(known[own], load(model.folder, name, p)[at[own]], 0)
             at[own] += model.firsts[p] if key_name == "words" else 0
     return known, at, values
 
@@ -148,11 +116,11 @@ def _counted(keys_of, parts: int):
                 size += len(held[-1])
                 if size >= TOKENS_AT_ONCE:
                     keys, counts = _add_up(np.concatenate(held))
-                    yield _runs(_part(keys, parts), keys, counts.astype("<u4"))
+                    yield packed_rows(part_of(keys, parts), {"keys": keys, "counts": counts.astype("<u4")})
                     held, size = [], 0
         if held:
             keys, counts = _add_up(np.concatenate(held))
-            yield _runs(_part(keys, parts), keys, counts.astype("<u4"))
+            yield packed_rows(part_of(keys, parts), {"keys": keys, "counts": counts.astype("<u4")})
 
     return task
 
@@ -169,19 +137,16 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     """Count the texts of ``docs``. The session's shared folder must be mounted on every machine, since workers map its files."""
     spark = docs.sparkSession
     ship_library(spark)
-    folder = new_dir(spark, "bigrams")
-    if "://" in folder:
-        raise ValueError(f"the model is mapped into memory, so it needs a mounted folder, not {folder}")
-    os.makedirs(folder)
+    folder = new_folder(spark, "bigrams")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(text_col)
-    every = spark.range(parts).select(F.col("id").cast("int").alias("part"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
+    every = every_part(spark, parts, _COLUMNS)
 
     def merge_words(table: pa.Table) -> pa.Table:
-        keys, counts = _add_up(_joined(table["keys"], "<u8"), _joined(table["counts"], "<u4").astype(np.int64))
+        keys, counts = _add_up(joined(table["keys"], "<u8"), joined(table["counts"], "<u4").astype(np.int64))
         part = table["part"][0].as_py()
-        _save(folder, "words", part, keys)
-        _save(folder, "count", part, counts)
+        save(folder, "words", part, keys)
+        save(folder, "count", part, counts)
         ends = int(counts[keys == END].sum())
         return pa.table({"part": pa.array([part], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())], "texts": [ends]})
 
@@ -210,25 +175,25 @@ def _count_pairs(texts: DataFrame, model: Model, every: DataFrame) -> Row:
         return _pairs(_look_up(model, different, "words", [])[1][inverse], first, start)[1]
 
     def merge_pairs(table: pa.Table) -> pa.Table:
-        keys, counts = _add_up(_joined(table["keys"], "<u8"), _joined(table["counts"], "<u4").astype(np.int64))
+        keys, counts = _add_up(joined(table["keys"], "<u8"), joined(table["counts"], "<u4").astype(np.int64))
         part = table["part"][0].as_py()
-        _save(folder, "pairs", part, keys)
-        _save(folder, "pair_count", part, counts.astype("<u4"))
+        save(folder, "pairs", part, keys)
+        save(folder, "pair_count", part, counts.astype("<u4"))
         pairs = unmix(keys)
         ids = np.concatenate([pairs & np.uint64(2**32 - 1), pairs >> np.uint64(32)]).astype(np.int64)
         kind = np.concatenate([np.zeros(len(keys), np.int64), np.minimum(counts, 5)])  # 0: the pair's second word
         keyed, times = _add_up((ids * 6 + kind).astype("<u8"))
         of = np.minimum(np.searchsorted(firsts, (keyed // np.uint64(6)).astype(np.int64), side="right") - 1, parts - 1)
-        return pa.Table.from_batches([_runs(of, keyed, times.astype("<u4"))])
+        return pa.Table.from_batches([packed_rows(of, {"keys": keyed, "counts": times.astype("<u4")})])
 
     def merge_sides(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         low, size = int(firsts[part]), int(firsts[part + 1] - firsts[part]) + (part == parts - 1)
-        keys, times = _joined(table["keys"], "<u8").astype(np.int64), _joined(table["counts"], "<u4")
+        keys, times = joined(table["keys"], "<u8").astype(np.int64), joined(table["counts"], "<u4")
         sides = np.bincount(keys - 6 * low, weights=times, minlength=6 * size).astype(np.int64).reshape(size, 6)
         before, after = sides[:, 0], sides[:, 1:]
         for name, values in (("before", before), ("after1", after[:, 0]), ("after2", after[:, 1]), ("after3", after[:, 2:].sum(axis=1))):
-            _save(folder, name, part, values.astype("<u4"))
+            save(folder, name, part, values.astype("<u4"))
         sums = {f"c{i + 1}": after[:, i].sum() for i in range(4)} | {f"a{i}": (before == i).sum() for i in range(1, 5)}
         return pa.table({k: pa.array([int(v)], pa.int64()) for k, v in (sums | {"a": (before > 0).sum(), "histories": before.sum()}).items()})
 
@@ -250,7 +215,7 @@ def score_texts(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
     base = np.log10((count + 1) / (model.tokens + words + 1))
     # The start of a text is a history like a word; its row stands after the last word's.
     last = model.parts - 1
-    start_after = [int(_load(model.folder, f"after{i}", last)[-1]) for i in (1, 2, 3)]
+    start_after = [int(load(model.folder, f"after{i}", last)[-1]) for i in (1, 2, 3)]
     count, follow = np.append(count, model.texts), np.append(follow, np.dot(start_after, discount[1:]))
     history = np.concatenate([[len(different)], inverse[:-1]])
     history[first] = len(different)

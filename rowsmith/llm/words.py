@@ -33,7 +33,7 @@ def powers(base: int, size: int) -> np.ndarray:
     return _powers(base, 1 << max(16, int(size).bit_length()))
 
 
-INVERSE = pow(_BASE, -1, 2**64)
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,12 +54,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span."""
-    size = len(data)
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, size)[:size], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any span of the bytes follows in one step."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data))[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, from their ``prefix_sums``."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums) - 1)[starts] + (ends - starts).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +89,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     if lower:
         data = _LOWER[data]
     starts, ends = words(data, offsets)
-    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+    return span_hashes(prefix_sums(data), starts, ends), np.searchsorted(starts, offsets)
 
 
 def unmix(x: np.ndarray) -> np.ndarray:
