@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,3 +90,25 @@ def find(folder: str, name: str, parts: int, keys: np.ndarray) -> np.ndarray:
         own = slice(*np.searchsorted(part, [p, p + 1]))
         known[own] = find_in(folder, name, p, keys[own])[0]
     return known
+
+
+def store(df: DataFrame, folder: str, name: str, parts: int) -> None:
+    """Store a table of BIGINT columns: the first, whose values differ, as sorted keys under ``name``, each other one
+    under ``name_column``. Signed and unsigned numbers have the same bits here."""
+    key, *others = df.columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {c: batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i, c in enumerate([key, *others])}
+            yield packed_rows(part_of(columns[key], parts), columns)
+
+    def merge(table: pa.Table) -> pa.Table:
+        part, keys = table["part"][0].as_py(), joined(table[key], "<u8")
+        order = np.argsort(keys)
+        save(folder, name, part, keys[order])
+        for column in others:
+            save(folder, f"{name}_{column}", part, joined(table[column], "<u8")[order])
+        return pa.table({"part": pa.array([part], pa.int32())})
+
+    packed = df.mapInArrow(pack, schema(df.columns)).unionByName(every_part(df.sparkSession, parts, df.columns))
+    packed.groupBy("part").applyInArrow(merge, "part int").agg(F.count("*")).collect()

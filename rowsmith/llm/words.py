@@ -66,6 +66,13 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums) - 1)[starts] + (ends - starts).astype(np.uint64))
 
 
+def item_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of 64-bit items, order included."""
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * powers(_BASE, len(items))[: len(items)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(items))[starts] + (ends - starts).astype(np.uint64))
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end byte of every word."""
     inside = np.zeros(len(data) + 1, np.int8)
