@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowsmith.session import shared_dir
 
 #: Text bytes that one step of the array code takes at once; a longer text is a step of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: The characters that separate words, for Java's regular expressions.
 SPACE = r"\x20\x09-\x0D"
