@@ -1,9 +1,9 @@
 """Document fingerprints by MinHash, and the near-duplicates they lead to.
 
 A text's shingles are its runs of five words (A to Z in lower case; a shorter text is
-one shingle). Each of 125 universal hash functions keeps the smallest value over all
+one shingle). Each of 120 universal hash functions keeps the smallest value over all
 shingles, and two texts agree in a function with the probability that their sets of
-shingles have in common. Texts that agree in all five values of one of 25 bands are
+shingles have in common. Texts that agree in all six values of one of 20 bands are
 candidates, and their exact Jaccard similarity decides.
 
 A band's texts are first compared with the smallest of them. Only those that aren't
@@ -22,17 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.common import checkpoint, components, slices
-from rowsmith.llm.stored_arrays import find_in, new_folder, part_of, store
+from rowsmith.llm.stored_arrays import find_in, load, new_folder, part_of, save, store
 from rowsmith.llm.words import item_hashes, word_hashes
 from rowsmith.session import ship_library
 from rowsmith.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 25, 5
+BANDS, ROWS = 20, 6
 MIN_SIMILARITY = 0.8
 _RANDOM = np.random.default_rng(20240301).integers(0, 2**63, (2, BANDS * ROWS), dtype=np.uint64)
 _FACTORS, _TERMS = _RANDOM[0] | np.uint64(1), _RANDOM[1]
@@ -88,7 +89,8 @@ def band_keys(text: Column) -> Column:
 
 
 def similar_pairs(docs: DataFrame, text_col: str, pairs: DataFrame, folder: str, name: str, parts: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: text keys) whose texts have a Jaccard similarity of at least ``MIN_SIMILARITY``."""
+    """Those of ``pairs`` (a, b: text keys) whose texts have a Jaccard similarity of at least ``MIN_SIMILARITY``. The sets
+    of shingles are stored once, however many pairs a text is in."""
     store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), folder, name, parts)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,18 +99,36 @@ def similar_pairs(docs: DataFrame, text_col: str, pairs: DataFrame, folder: str,
             part, wanted = part_of(keys, parts), np.zeros(len(keys), bool)
             for p in np.unique(part).tolist():
                 wanted[part == p] = find_in(folder, name, p, keys[part == p])[0]
-            batch = batch.filter(pa.array(wanted))
+            batch, part = batch.filter(pa.array(wanted)), part[wanted]
             for at, texts in slices(batch.column(1)):
                 hashes, cuts = shingles(texts)
-                values = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(cuts, cuts[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(values, pa.list_(pa.int64()))], ["key", "shingles"])
-
-    found = docs.select(text_key(F.col(text_col)).alias("key"), text_col).mapInArrow(sets, "key bigint, shingles array<bigint>")
-    found = checkpoint(found.dropDuplicates(["key"]))
-    one, other = (found.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    similarity = both / (F.size("a_set") + F.size("b_set") - both)
-    return pairs.join(one, "a").join(other, "b").where(similarity >= MIN_SIMILARITY).select("a", "b")
+                hashes = (hashes >> np.uint64(32)).astype("<u4")
+                values = [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([pa.array(part[at : at + len(texts)], pa.int32()), batch.column(0).slice(at, len(texts)), pa.array(values, pa.binary())], ["part", "key", "shingles"])
+
+    def keep(table: pa.Table) -> pa.Table:
+        part, of_key = table["part"][0].as_py(), dict(zip(table["key"].to_numpy().view(np.uint64).tolist(), table["shingles"].to_pylist(), strict=True))
+        of_key = dict(sorted(of_key.items()))
+        save(folder, f"{name}_ends", part, np.cumsum([len(v) // 4 for v in of_key.values()]))
+        save(folder, f"{name}_sets", part, np.frombuffer(b"".join(of_key.values()), "<u4"))
+        return pa.table({"part": pa.array([part], pa.int32())})
+
+    def set_of(key: int) -> np.ndarray:
+        part = int(part_of(np.array([key], np.uint64), parts)[0])
+        at, ends = int(np.searchsorted(load(folder, name, part), np.uint64(key))), load(folder, f"{name}_ends", part)
+        return load(folder, f"{name}_sets", part)[ends[at - 1] if at else 0 : ends[at]]
+
+    @F.arrow_udf("boolean")
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        found = []
+        for one, other in zip(*(map(set_of, c.to_numpy().view(np.uint64).tolist()) for c in (a, b)), strict=True):
+            both = len(np.intersect1d(one, other, assume_unique=True))
+            found.append(both >= MIN_SIMILARITY * (len(one) + len(other) - both))
+        return pa.array(found, pa.bool_())
+
+    found = docs.select(text_key(F.col(text_col)).alias("key"), text_col).mapInArrow(sets, "part int, key bigint, shingles binary")
+    found.groupBy("part").applyInArrow(keep, "part int").agg(F.count("*")).collect()
+    return pairs.where(similar("a", "b"))
 
 
 def near_duplicate_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -140,7 +160,7 @@ def _in_order(docs: DataFrame, id_col: str) -> DataFrame:
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(2**63)).cast("bigint"))
     number = max(docs.rdd.getNumPartitions(), 1)
     steps = [i / number for i in range(number)]
-    found = docs.agg(F.percentile_approx(key, steps, 10 * number + 1000).alias("at"), F.min(key).alias("least")).first()
+    found = docs.select(id_col).agg(F.percentile_approx(key, steps, 10 * number + 1000).alias("at"), F.min(key).alias("least")).first()
     bounds = np.array(sorted({found.least, *found["at"]}) if found["at"] else [0], np.int64)
 
     @F.arrow_udf("array<struct<block: int, guest: boolean>>")
@@ -163,8 +183,14 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     folder, parts = new_folder(spark, "classes"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     store(keyed.select("node", "component").distinct().join(least, "component").select("node", "class"), folder, "texts", parts)
 
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([pack((t.as_py() or "").encode()) for t in texts], pa.binary())
+
     def compare(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table["_key"].to_pylist(), (t or "" for t in table["text"].to_pylist()), table["guest"].to_pylist(), table["doc_id"].to_pylist(), table["node"].to_pylist(), strict=True), key=lambda r: (r[2], *r[:2]))
+        unpack = zstandard.ZstdDecompressor().decompress
+        rows = sorted(zip(table["_key"].to_pylist(), (unpack(t).decode() for t in table["packed"].to_pylist()), table["guest"].to_pylist(), table["doc_id"].to_pylist(), table["node"].to_pylist(), strict=True), key=lambda r: (r[2], *r[:2]))
         own = sum(not r[2] for r in rows)
         rows = rows[: own + 1]  # one guest follows the last
         texts = [r[1] for r in rows]
@@ -187,5 +213,5 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
         })
 
     schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, class_id bigint"
-    ordered = _in_order(docs.withColumn("node", text_key(F.col("text"))), "doc_id")
+    ordered = _in_order(docs.select("doc_id", text_key(F.col("text")).alias("node"), packed("text").alias("packed")), "doc_id")
     return ordered.groupBy("block").applyInArrow(compare, schema)

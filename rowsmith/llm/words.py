@@ -54,6 +54,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """A to Z as a to z."""
+    return _LOWER[data]
+
+
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which the hash of any span of the bytes follows in one step."""
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -94,7 +99,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     ``lower``: A to Z count as a to z."""
     data, offsets = text_bytes(texts)
     if lower:
-        data = _LOWER[data]
+        data = lowered(data)
     starts, ends = words(data, offsets)
     return span_hashes(prefix_sums(data), starts, ends), np.searchsorted(starts, offsets)
 
