@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.common import slices
 from rowsmith.llm.stored_arrays import every_part, find, find_in, joined, new_folder, packed_rows, part_of, save, schema
-from rowsmith.llm.words import prefix_sums, span_hashes, text_bytes
+from rowsmith.llm.words import mix, prefix_sums, span_hashes, text_bytes
 from rowsmith.session import ship_library
 from rowsmith.sources.tables import read_table
 
@@ -73,7 +73,8 @@ def find_blocks(sums: np.ndarray, offsets: np.ndarray, length: int) -> Blocks:
     new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])]))
     last = np.append(new[1:], len(anchor)) - 1
     new, last = new[inside[new]], last[inside[new]]
-    return Blocks(text[new], new, last, grams[anchor[new]], span_hashes(sums, new, last + length))
+    # Anchors have small hashes; mixed once more, they spread evenly over the key ranges.
+    return Blocks(text[new], new, last, mix(grams[anchor[new]]), span_hashes(sums, new, last + length))
 
 
 def _order(ids: pa.Array) -> np.ndarray:
