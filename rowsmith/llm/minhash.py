@@ -38,6 +38,8 @@ MIN_SIMILARITY = 0.8
 _RANDOM = np.random.default_rng(20240301).integers(0, 2**63, (2, BANDS * ROWS), dtype=np.uint64)
 _FACTORS, _TERMS = _RANDOM[0] | np.uint64(1), _RANDOM[1]
 _SHINGLES_AT_ONCE = 1 << 15
+#: A block of neighbouring documents is held in memory as a whole; so many make up a split of the input.
+BLOCKS_PER_SPLIT = 4
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +160,7 @@ def _in_order(docs: DataFrame, id_col: str) -> DataFrame:
     """``docs`` in blocks of neighbouring ids (column ``block``). Each block also has, marked ``guest``, the first
     documents of the next one, and the last block those of the first."""
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(2**63)).cast("bigint"))
-    number = max(docs.rdd.getNumPartitions(), 1)
+    number = BLOCKS_PER_SPLIT * max(docs.rdd.getNumPartitions(), 1)
     steps = [i / number for i in range(number)]
     found = docs.select(id_col).agg(F.percentile_approx(key, steps, 10 * number + 1000).alias("at"), F.min(key).alias("least")).first()
     bounds = np.array(sorted({found.least, *found["at"]}) if found["at"] else [0], np.int64)
