@@ -156,23 +156,33 @@ def edited_texts(texts: list[str]) -> list[str]:
     return [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(texts, texts[1:], strict=False)]
 
 
-def _in_order(docs: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` in blocks of neighbouring ids (column ``block``). Each block also has, marked ``guest``, the first
-    documents of the next one, and the last block those of the first."""
-    key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(2**63)).cast("bigint"))
+def _in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """node (text key), key (the id's place in the order), the id, packed text, and block: neighbouring ids share one.
+    Each block also has, marked ``guest``, the first documents of the next one, and the last block those of the first."""
+    least = F.lit(-(2**63)).cast("bigint")
     number = BLOCKS_PER_SPLIT * max(docs.rdd.getNumPartitions(), 1)
-    steps = [i / number for i in range(number)]
-    found = docs.select(id_col).agg(F.percentile_approx(key, steps, 10 * number + 1000).alias("at"), F.min(key).alias("least")).first()
+    key = F.coalesce(F.col(id_col).cast("bigint"), least)
+    found = docs.agg(F.percentile_approx(key, [i / number for i in range(number)], 10 * number + 1000).alias("at"), F.min(key).alias("least")).first()
     bounds = np.array(sorted({found.least, *found["at"]}) if found["at"] else [0], np.int64)
+    names = ["node", "key", id_col, "packed", "block", "guest"]
 
-    @F.arrow_udf("array<struct<block: int, guest: boolean>>")
-    def blocks(ids: pa.Array) -> pa.Array:
-        ids = ids.to_numpy()
-        at = np.searchsorted(bounds, ids, side="right") - 1
-        rows = [[{"block": b, "guest": False}] + [{"block": (b - 1) % len(bounds), "guest": True}] * first for b, first in zip(at.tolist(), (bounds[at] == ids).tolist(), strict=True)]
-        return pa.array(rows, pa.list_(pa.struct({"block": pa.int32(), "guest": pa.bool_()})))
-
-    return docs.withColumn("_key", key).withColumn("_at", F.explode(blocks("_key"))).select("*", "_at.*").drop("_at")
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            for start, texts in slices(batch.column(3)):
+                own = batch.slice(start, len(texts))
+                packed = pa.array([pack((t.as_py() or "").encode()) for t in texts], pa.binary())
+                ids = own.column(1).to_numpy()
+                at = np.searchsorted(bounds, ids, side="right") - 1
+                first = np.flatnonzero(bounds[at] == ids)
+                rows = pa.array(np.concatenate([np.arange(len(ids)), first]))
+                block = np.concatenate([at, (at[first] - 1) % len(bounds)]).astype(np.int32)
+                guest = np.arange(len(block)) >= len(ids)
+                yield pa.RecordBatch.from_arrays([*(own.column(i).take(rows) for i in range(3)), packed.take(rows), pa.array(block), pa.array(guest)], names)
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(text_key(F.col(text_col)).alias("node"), key.alias("key"), id_col, text_col)
+    return rows.mapInArrow(task, f"node bigint, key bigint, `{id_col}` {id_type}, packed binary, block int, guest boolean")
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
@@ -185,14 +195,9 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     folder, parts = new_folder(spark, "classes"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     store(keyed.select("node", "component").distinct().join(least, "component").select("node", "class"), folder, "texts", parts)
 
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        pack = zstandard.ZstdCompressor(level=1).compress
-        return pa.array([pack((t.as_py() or "").encode()) for t in texts], pa.binary())
-
     def compare(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
-        rows = sorted(zip(table["_key"].to_pylist(), (unpack(t).decode() for t in table["packed"].to_pylist()), table["guest"].to_pylist(), table["doc_id"].to_pylist(), table["node"].to_pylist(), strict=True), key=lambda r: (r[2], *r[:2]))
+        rows = sorted(zip(table["key"].to_pylist(), (unpack(t).decode() for t in table["packed"].to_pylist()), table["guest"].to_pylist(), table["doc_id"].to_pylist(), table["node"].to_pylist(), strict=True), key=lambda r: (r[2], *r[:2]))
         own = sum(not r[2] for r in rows)
         rows = rows[: own + 1]  # one guest follows the last
         texts = [r[1] for r in rows]
@@ -215,5 +220,4 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
         })
 
     schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, class_id bigint"
-    ordered = _in_order(docs.select("doc_id", text_key(F.col("text")).alias("node"), packed("text").alias("packed")), "doc_id")
-    return ordered.groupBy("block").applyInArrow(compare, schema)
+    return _in_order(docs, "doc_id", "text").groupBy("block").applyInArrow(compare, schema)
