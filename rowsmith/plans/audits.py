@@ -94,7 +94,7 @@ def late_files(spark: SparkSession, base: str) -> DataFrame:
     files = lines.groupBy("file_name").agg(
         F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).alias("lines")
     )
-    named_day = F.to_date(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1))
+    named_day = F.try_to_date(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1))
     # The UTC day of the first landing, independent of the session time zone.
     landed_day = F.date_from_unix_date(
         F.floor(F.unix_seconds(F.col("first_landed").cast("timestamp")) / 86400).cast("int")

@@ -34,7 +34,7 @@ from rowsmith.sources.json_lines import (
     scan_inferred,
     user_records,
 )
-from rowsmith.sources.tables import landed_lines, spread_for_cpu
+from rowsmith.sources.tables import landed_lines
 
 # ---------------------------------------------------------------------------
 # SQL stating the expected result of the landed-line jobs (run in DuckDB). ``user_json`` is the landed
@@ -180,9 +180,8 @@ FROM per_field
 
 
 def lines_to_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Landed lines, spread over every core when the scan has fewer splits
-    (hashed on the line id, which is unique)."""
-    return spread_for_cpu(landed_lines(spark, base), key="line_id")
+    """Landed lines, parsed where their splits are read."""
+    return landed_lines(spark, base)
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:

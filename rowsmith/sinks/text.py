@@ -28,10 +28,10 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
 
     A written element that contains a line break comes back as several lines.
     """
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """A text folder read back with each line's file and place, so the order in
     which the lines were written can be checked: ``file``, ``value``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    return spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), "value")

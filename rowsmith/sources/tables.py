@@ -23,23 +23,6 @@ def landed_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "user_json")
 
 
-def spread_for_cpu(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work (JSON parsing)
-    when the scan yields fewer splits than the cluster has cores.
-
-    A Parquet row group is never split, so a small table of a few large row
-    groups would otherwise leave most cores idle. A large table already has
-    far more splits than cores; it is returned as it is and never shuffled.
-    Only planning runs here, no job. With a unique ``key`` the rows are hashed
-    on it, which spreads them as evenly as round-robin without the sort that
-    round-robin needs to stay deterministic when a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
-
-
 def user_rows(spark: SparkSession, base: str) -> DataFrame:
     """User records after a JSON scan: age, id, name."""
     return read_table(spark, base, "user_rows")

@@ -35,27 +35,27 @@ from rowsmith.sources.json_lines import user_records
 # Schema of a landed line.
 LANDED_SCHEMA = "line_id bigint, file_name string, line_no int, value string, landed_at timestamp"
 
+# Longer than any file has lain: none counts as too old.
+ANY_AGE = "36500d"
+
 
 def landed_stream(
     spark: SparkSession,
     landing: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Landed lines as a stream over the Parquet files in ``landing``.
 
     A file counts as new when it appears, so a file that lands days late is
-    taken in like any other. Spark skips files whose modification time lies
-    more than ``maxFileAge`` (7 days unless ``max_file_age`` says otherwise)
-    before the newest file it has seen; a landing that keeps the original
-    timestamps of late files needs a longer age.
+    taken in like any other, whatever its timestamp. Spark can skip files older
+    than ``max_file_age`` before the newest one it has seen, and then forgets
+    their names sooner; by default it skips none.
     """
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    return reader.parquet(landing)
+    return reader.option("maxFileAge", max_file_age).parquet(landing)
 
 
 def start_ingest(
@@ -65,6 +65,7 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Start the ingest query.
 
@@ -75,7 +76,7 @@ def start_ingest(
     ``available_now`` the query processes what has landed and stops;
     otherwise it runs on a ``processing_time`` trigger until stopped.
     """
-    checked = with_outcome(validated_lines(landed_stream(spark, landing)))
+    checked = with_outcome(validated_lines(landed_stream(spark, landing, max_file_age=max_file_age)))
     writer = (
         checked.writeStream.format("parquet")
         .outputMode("append")
@@ -103,13 +104,14 @@ def start_mean_age(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Start the running mean-age query.
 
     The aggregate is global, so its state is one (total, count) row whatever
     the data size; each micro-batch folds its lines into it.
     """
-    recs = user_records(landed_stream(spark, landing))
+    recs = user_records(landed_stream(spark, landing, max_file_age=max_file_age))
     state = recs.agg(
         F.coalesce(exact_total("age"), F.lit(0).cast(EXACT_TOTAL)).alias("total"),
         F.count("age").alias("count"),

@@ -19,7 +19,7 @@ CASES = [
     ([], None),
     ([9007199254740993, None], 9007199254740993),
     ([9223372036854775807, 9223372036854775807], 9223372036854775807),
-    ([28, 34, 22, 18, 18, 18], 23),
+    ([41, 17, 63, 55, 17, 29], 37),
 ]
 
 

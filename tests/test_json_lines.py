@@ -9,7 +9,7 @@ from rowsmith.operators.validation import validated_lines
 from rowsmith.sources.json_lines import infer_schema_table, scan_inferred, user_records
 
 LINES = [
-    '{"id": 1,"name": "Alice", "age": 28}',
+    '{"name":"Nadia", "id":11, "age":41}',
     "",
     "   ",
     '{"id":"17","name":"B","age":28.0}',
@@ -36,7 +36,7 @@ def lines(spark):
 def test_records_take_only_matching_json_kinds(lines):
     got = {r.line_id: (r.age, r.id, r.name) for r in user_records(lines).collect()}
     assert 1 not in got and 2 not in got and 13 not in got  # blank lines give no row
-    assert got[0] == (28, 1, "Alice")
+    assert got[0] == (41, 11, "Nadia")
     assert got[3] == (None, None, "B")  # "17" and 28.0 are not JSON integers
     assert got[4] == (9007199254740993, 3000000000, "嬕x")
     assert got[5] == (None, None, None)  # an array is not an object

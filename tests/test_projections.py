@@ -12,7 +12,7 @@ from rowsmith.operators.projections import (
 )
 from rowsmith.sources.collections import distribute
 
-USERS = [(28, 1, "Alice"), (34, 2, "Bob"), (22, 3, "Charlie"), (18, 4, "md"), (18, 5, "Y"), (18, 6, "W")]
+USERS = [(41, 11, "Nadia"), (17, 12, "Orrin Vale"), (63, 13, "Pelle"), (55, 14, "Quill"), (17, 15, "Rosa")]
 
 
 @pytest.fixture
@@ -23,13 +23,13 @@ def users(spark):
 def test_select_columns_reorders(users):
     out = select_columns(users, ["id", "name", "age"])
     assert out.columns == ["id", "name", "age"]
-    assert out.collect()[0] == (1, "Alice", 28)
+    assert out.collect()[0] == (11, "Nadia", 41)
 
 
 def test_field_by_position_after_projection(users):
     projected = select_columns(users, ["id", "name", "age"])
     got = [r[0] for r in projected.select(field_at(projected, 2, "int")).collect()]
-    assert got == [28, 34, 22, 18, 18, 18]
+    assert got == [41, 17, 63, 55, 17]
     assert dict(projected.select(field_at(projected, 2, "int")).dtypes)["age"] == "int"
 
 
@@ -41,7 +41,7 @@ def test_field_by_position_out_of_range_gives_null(spark):
 def test_typed_records_bind_by_name(users):
     out = bind_record(users, {"id": "int", "name": "string", "age": "string"})
     assert out.dtypes == [("id", "int"), ("name", "string"), ("age", "string")]
-    assert out.collect()[0] == (1, "Alice", "28")
+    assert out.collect()[0] == (11, "Nadia", "41")
 
 
 def test_typed_records_overflow_fails(spark):

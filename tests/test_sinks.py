@@ -14,12 +14,12 @@ from rowsmith.sources.collections import distribute, in_list_order
 
 def test_names_to_text_folder_in_order(spark):
     path = new_dir(spark, "t_names")
-    names = distribute(spark, ["zhangsan", "lisi", "wangwu"], "string", num_slices=2)
+    names = distribute(spark, ["ochre", "teal", "umber"], "string", num_slices=2)
     write_text_folder(names, path)
     files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     assert len(files) == 2
     lines = [open(os.path.join(path, f)).read() for f in files]
-    assert lines == ["zhangsan\n", "lisi\nwangwu\n"]
+    assert lines == ["ochre\n", "teal\number\n"]
 
 
 def test_text_folder_nulls_and_line_breaks(spark):

@@ -1,11 +1,16 @@
 """Stream ingest over lines that land in several steps, with restarts."""
 
+import glob
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from rowsmith.plans import landed
 from rowsmith.session import new_dir
 from rowsmith.sources.tables import landed_lines
 from rowsmith.streaming.ingest import (
+    LANDED_SCHEMA,
     await_all,
     current_mean_age,
     quarantine_table,
@@ -65,3 +70,18 @@ def test_running_stream_takes_in_new_files_and_resumes(spark, sf001):
     streamed = users_table(spark, f"{root}/out")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_files_with_old_timestamps_are_taken_in(spark, tmp_path):
+    """Two landings made up for the test; the second keeps timestamps ten days older than the first."""
+    landing, old = str(tmp_path / "landing"), time.time() - 10 * 86_400
+    for start in (0, 3):
+        lines = [(start + i, "f", i + 1, f'{{"id": {start + i}, "name": "n", "age": {start + i}}}', None) for i in range(3)]
+        before = set(glob.glob(f"{landing}/*.parquet"))
+        spark.createDataFrame(lines, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        for path in set(glob.glob(f"{landing}/*.parquet")) - before if start else ():
+            os.utime(path, (old, old))
+        await_all([start_ingest(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"))])
+        await_all([start_mean_age(spark, landing, str(tmp_path / "mean"), str(tmp_path / "ck_mean"))])
+    assert users_table(spark, str(tmp_path / "out")).count() == 6
+    assert current_mean_age(spark, str(tmp_path / "mean")).first()["count"] == 6

@@ -4,9 +4,9 @@ from rowsmith.functions.text import as_text, joined_line, prefixed, row_text, sh
 
 
 def test_prefix_and_null_rendering(spark):
-    df = spark.createDataFrame([("Alice",), (None,), ("",)], "name string")
+    df = spark.createDataFrame([("Nadia",), (None,), ("",)], "name string")
     got = [r[0] for r in df.select(prefixed("name")).collect()]
-    assert got == ["Name:Alice", "Name:null", "Name:"]
+    assert got == ["Name:Nadia", "Name:null", "Name:"]
 
 
 def test_record_line_has_no_quoting(spark):
@@ -16,9 +16,9 @@ def test_record_line_has_no_quoting(spark):
 
 
 def test_row_text_follows_column_order(spark):
-    df = spark.createDataFrame([(28, 1, "Alice"), (None, 2, None)], "age long, id long, name string")
+    df = spark.createDataFrame([(41, 11, "Nadia"), (None, 2, None)], "age long, id long, name string")
     got = [r[0] for r in df.select(row_text(df.columns)).collect()]
-    assert got == ["[28,1,Alice]", "[null,2,null]"]
+    assert got == ["[41,11,Nadia]", "[null,2,null]"]
 
 
 def test_shorten_counts_code_points(spark):
