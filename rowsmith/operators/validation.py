@@ -1,7 +1,7 @@
 """Validate landed user JSON lines against the typed user record.
 
-A single ``from_json`` pass per line yields every field as a VARIANT together
-with the corrupt-record flag; the checks below only look at JSON kinds, so the
+A single ``from_json`` pass per line yields every field as a VARIANT, or null for
+a line that is not one object; the checks below only look at JSON kinds, so the
 whole validation is one narrow projection with no Python and no shuffle.
 
 A non-blank line is rejected with the first reason that applies:
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.operators.projections import INTEGRAL_RANGES
-from rowsmith.sources.json_lines import CORRUPT_RECORD, is_blank, json_kind, parse_variants
+from rowsmith.sources.json_lines import is_blank, json_kind, parse_variants
 
 # Rejection reasons, in the order they are checked.
 MALFORMED = "malformed"
@@ -53,7 +53,7 @@ def validated_lines(lines: DataFrame, keep: Sequence[str] = LANDED_COLUMNS) -> D
     )
     kinds = parsed.select(
         *keep,
-        F.col(f"{_P}.{CORRUPT_RECORD}").isNotNull().alias("_malformed"),
+        F.col(_P).isNull().alias("_malformed"),
         *[F.col(f"{_P}.{f}").alias(f"_{f}") for f in ("id", "age", "name")],
         *[json_kind(F.col(f"{_P}.{f}")).alias(f"_{f}_kind") for f in ("id", "age", "name")],
     )

@@ -112,32 +112,20 @@ def resent_lines(spark: SparkSession, base: str) -> DataFrame:
     """Non-blank line texts that landed more than once: value, copies,
     first_line_id, last_line_id and the number of files they came in.
 
-    Whole texts are compared, but only the lines that can repeat are shuffled
-    with their text. A first pass counts lines per (hash, length) of the text
-    with a map-side partial count, so 12 bytes per line cross the shuffle; a
-    semi join keeps the lines whose (hash, length) occurs more than once
-    (adaptive execution splits a hot key and broadcasts the candidate keys
-    only when their measured size allows); the exact grouping then runs on
-    those lines alone, with partial aggregation for texts sent many times.
+    Lines are grouped by their text, counted per file first: each task sends one
+    row for all copies that it read of a text from a file.
     """
-    lines = (
-        landed_lines(spark, base)
-        .select("line_id", "file_name", "value")
-        .where(~is_blank("value"))
-        .withColumn("h", F.xxhash64("value"))
-        .withColumn("n", F.length("value"))
+    lines = landed_lines(spark, base).select("line_id", "file_name", "value").where(~is_blank("value"))
+    per_file = lines.groupBy("value", "file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first"), F.max("line_id").alias("last")
     )
-    repeated_keys = (
-        lines.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).select("h", "n")
-    )
-    candidates = lines.join(repeated_keys, ["h", "n"], "left_semi")
     return (
-        candidates.groupBy("value")
+        per_file.groupBy("value")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("copies"),
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
-            F.countDistinct("file_name").cast("bigint").alias("files"),
+            F.sum("n").cast("bigint").alias("copies"),
+            F.min("first").alias("first_line_id"),
+            F.max("last").alias("last_line_id"),
+            F.count("file_name").cast("bigint").alias("files"),
         )
         .where(F.col("copies") > 1)
     )

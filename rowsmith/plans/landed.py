@@ -262,6 +262,20 @@ def mean_age_sql(spark: SparkSession, base: str) -> DataFrame:
     return answer.unionByName(empty).agg(F.max("avg_age").alias("avg_age"))
 
 
+def merged_mean_age_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The mean of ``mean_age_sql`` for inputs of any size: each partition is folded
+    into one state where it is read, and ``myAvg_merge`` merges the states. Exactly
+    one row."""
+    register_user_view(spark, base)
+    register_aggregate(spark, "myAvg", IntegerMean())
+    # The zero state gives an empty input its one row.
+    return spark.sql("""
+        SELECT myAvg_merge(total, count) AS avg_age FROM (
+          SELECT total, count FROM myAvg_fold(TABLE(SELECT age FROM user))
+          UNION ALL SELECT CAST(0 AS DECIMAL(38,0)), CAST(0 AS BIGINT))
+    """)
+
+
 def ages_by_position(spark: SparkSession, base: str) -> DataFrame:
     """Project records to id, name, age and read position 2 as INT; an age
     outside INT gives null and the row stays."""
@@ -289,23 +303,27 @@ def prefixed_names_text_folder(spark: SparkSession, base: str, out: str | None =
 
 def callback_delivery(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Hand every landed line to a per-row callback on the workers that records
-    what it receives; return the record, one row per line id."""
+    what it receives; return the record, one row per line."""
     folder = out or new_dir(spark, "delivered")
     lines = lines_to_parse(spark, base).select("line_id", "value")
-    deliver(lines, FileRecorder(folder, ["line_id", "value"]))
-    return read_recorded(spark, folder, "line_id")
+    deliver(lines, FileRecorder(spark, folder, lines.schema))
+    return read_recorded(spark, folder, lines.schema)
 
 
 def quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Validate every landed line, write the rejected ones to a committed
     quarantine table and return it: line_id, file_name, line_no, value, reason.
 
-    The validated lines are written once, partitioned by outcome, and the
-    quarantine is the rejected partition. Filtering on the reason instead would
-    let the optimizer push that filter below the parse and evaluate the JSON
-    parse once per condition it inlines.
+    The rejected lines are unpacked from an array that is null for accepted ones.
+    A filter on the reason would be pushed below the JSON parse and repeat it for
+    each of its conditions.
     """
-    return quarantine_of(spark, _commit_validated(spark, base, out or new_dir(spark, "quarantine")))
+    root = out or new_dir(spark, "quarantine")
+    fields = F.struct("line_id", "file_name", "line_no", "value", "reason")
+    checked = validated_lines(lines_to_parse(spark, base))
+    bad = checked.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(fields))))
+    commit_tables(spark, root, {"quarantine": bad})
+    return read_committed(spark, root, "quarantine")
 
 
 def _commit_validated(spark: SparkSession, base: str, root: str) -> str:

@@ -70,6 +70,16 @@ def new_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/rowsmith/{label}/{uuid.uuid4().hex}"
 
 
+def make_dir(spark: SparkSession, path: str) -> str:
+    """Create the folder if it is missing and return its full URI. A path without
+    a scheme is on the cluster's default file system, as in Spark's own readers."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    filesystem.mkdirs(hadoop_path)
+    uri = filesystem.makeQualified(hadoop_path).toString()
+    return "file://" + _plain(uri) if uri.startswith("file:") else uri
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -6,24 +6,32 @@ and is retried hands its rows over again, so callbacks must make repeated
 deliveries harmless.
 
 ``FileRecorder`` is such a callback: it records what it receives as Parquet
-files under a shared folder, a file per chunk of rows and task attempt, so a
-task holds at most one chunk in memory. A retried partition records its rows
-again; ``read_recorded`` keeps one row per key.
+files under a shared folder, a file per chunk of rows, so a task holds at most one
+chunk in memory. Each task attempt has a folder of its own and leaves a marker when
+it has seen all its rows; ``read_recorded`` reads one completed attempt of each
+partition, so rows of failed or repeated attempts never count.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rowsmith.session import ship_library
+from rowsmith.session import make_dir, ship_library
 
 # Rows buffered before a recorder writes a file.
 _FLUSH_ROWS = 50_000
+# Folder of the completed attempts' markers; Spark passes over it when it reads the rows.
+_COMPLETED = "_completed"
 
 
 def deliver(df: DataFrame, callback: Callable[[Row], Any]) -> None:
@@ -52,14 +60,15 @@ def deliver(df: DataFrame, callback: Callable[[Row], Any]) -> None:
 class FileRecorder:
     """Records every row it is handed as Parquet files under ``folder``.
 
-    ``folder`` may be a local path or any URI that pyarrow's file systems open
-    (HDFS, S3, GCS), so executors on any node write to the same place. A task
-    holds at most ``flush_rows`` rows before writing them out.
+    ``folder`` is created where Spark would look for it, so executors on any node
+    write to the same place. ``schema`` names the columns to record. A task holds
+    at most ``flush_rows`` rows before writing them out.
     """
 
-    def __init__(self, folder: str, columns: Sequence[str], flush_rows: int = _FLUSH_ROWS):
-        self.folder = folder.rstrip("/")
-        self.columns = list(columns)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, flush_rows: int = _FLUSH_ROWS):
+        self.folder = make_dir(spark, folder)
+        make_dir(spark, f"{folder}/{_COMPLETED}")
+        self.schema = to_arrow_schema(schema)
         self.flush_rows = flush_rows
 
     def open(self, partition_id: int, attempt: int) -> _AttemptRecorder:
@@ -67,55 +76,48 @@ class FileRecorder:
 
 
 class _AttemptRecorder:
-    """Records one task attempt's rows, a file per chunk of rows.
-
-    Each chunk is written under a hidden name and then moved into place, so a
-    reader never sees a half-written file. A failed attempt may leave some
-    complete chunks behind; the retry delivers those rows again, and reading
-    back keeps one row per key.
-    """
+    """Records one task attempt's rows, a file per chunk, and marks its completion."""
 
     def __init__(self, owner: FileRecorder, partition_id: int, attempt: int):
         self.owner = owner
-        self.prefix = f"part-{partition_id:05d}-attempt-{attempt}-{uuid.uuid4().hex[:8]}"
+        self.partition = partition_id
+        self.name = f"{partition_id:05d}-{attempt}-{uuid.uuid4().hex}"
         self.rows: list[tuple] = []
         self.chunks = 0
-        self._fs = None
+        self.fs, self.root = fs.FileSystem.from_uri(owner.folder)
 
     def __call__(self, row: Row) -> None:
-        self.rows.append(tuple(row[c] for c in self.owner.columns))
+        self.rows.append(tuple(row[c] for c in self.owner.schema.names))
         if len(self.rows) >= self.owner.flush_rows:
             self._flush()
 
     def _flush(self) -> None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        from pyarrow import fs
-
         if not self.rows:
             return
-        if self._fs is None:
-            self._fs, self._root = fs.FileSystem.from_uri(_as_uri(self.owner.folder))
-            self._fs.create_dir(self._root, recursive=True)
-        cols = list(zip(*self.rows))
-        table = pa.table({c: list(v) for c, v in zip(self.owner.columns, cols)})
-        name = f"{self.prefix}-{self.chunks:05d}.parquet"
-        staging = f"{self._root}/_{name}.tmp"
-        pq.write_table(table, staging, filesystem=self._fs)
-        self._fs.move(staging, f"{self._root}/{name}")
+        columns = [pa.array(c, t) for c, t in zip(zip(*self.rows), self.owner.schema.types)]
+        folder = f"{self.root}/attempt={self.name}"
+        self.fs.create_dir(folder, recursive=True)
+        table = pa.table(columns, schema=self.owner.schema)
+        pq.write_table(table, f"{folder}/{self.chunks:05d}.parquet", filesystem=self.fs)
         self.rows = []
         self.chunks += 1
 
     def close(self) -> None:
-        """Write the rows still held once the attempt has seen all of them."""
+        """Write the rows still held, then the marker: a row in a file moved into place."""
         self._flush()
+        marker = pa.table({"partition": pa.array([self.partition], pa.int32()), "attempt": [self.name]})
+        folder = f"{self.root}/{_COMPLETED}"
+        pq.write_table(marker, f"{folder}/_{self.name}", filesystem=self.fs)
+        self.fs.move(f"{folder}/_{self.name}", f"{folder}/{self.name}.parquet")
 
 
-def _as_uri(path: str) -> str:
-    return path if "://" in path else "file://" + os.path.abspath(path)
+def read_recorded(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What a FileRecorder recorded of one delivery: every row once, whatever was retried.
 
-
-def read_recorded(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """What a FileRecorder recorded, one row per ``key`` (repeat deliveries of
-    a row carry the same values, so any copy will do)."""
-    return spark.read.parquet(folder).dropDuplicates([key])
+    The names of the attempts to read, one for each partition, pass through the driver.
+    """
+    markers = spark.read.schema("partition int, attempt string").parquet(f"{folder}/{_COMPLETED}")
+    kept = [r[0] for r in markers.groupBy("partition").agg(F.min("attempt")).select("min(attempt)").collect()]
+    stored = StructType([*schema.fields, StructField("attempt", StringType())])
+    rows = spark.read.schema(stored).parquet(folder)
+    return rows.where(F.col("attempt").isin(kept)).select(*schema.names)

@@ -9,14 +9,18 @@ deleted.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMITS = "_commits"
+# What a marker holds: a row for each table of the version.
+_COMMIT = "id string, name string, fields string"
 
 
 def new_version() -> str:
@@ -42,27 +46,27 @@ def commit_tables(
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(version_path(root, name, version))
-    mark_committed(spark, root, version)
+    mark_committed(spark, root, version, {name: df.schema for name, df in tables.items()})
     return version
 
 
-def mark_committed(spark: SparkSession, root: str, version: str) -> None:
-    """Record ``version`` as complete. A marker is a one-line text folder."""
+def mark_committed(spark: SparkSession, root: str, version: str, schemas: Mapping[str, StructType]) -> None:
+    """Record ``version`` as complete, with the schema of each of its tables: a
+    partitioned table without rows has no file that would tell it."""
+    rows = [(version, name, schema.json()) for name, schema in schemas.items()]
     marker = f"{root.rstrip('/')}/{_COMMITS}/version={version}"
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(marker)
+    spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists").json(marker)
 
 
-def latest_version(spark: SparkSession, root: str) -> str:
-    """The newest committed version under ``root``."""
-    markers = spark.read.text(f"{root.rstrip('/')}/{_COMMITS}")
-    row = markers.agg(F.max("value")).first()
-    if row is None or row[0] is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return row[0]
+def latest_commit(spark: SparkSession, root: str) -> tuple[str, dict[str, StructType]]:
+    """The newest committed version under ``root`` and the schemas of its tables."""
+    marks = spark.read.schema(_COMMIT).json(f"{root.rstrip('/')}/{_COMMITS}/version=*")
+    newest = marks.agg(F.max("id")).first()[0]
+    rows = marks.where(F.col("id") == newest).collect()
+    return newest, {r["name"]: StructType.fromJson(json.loads(r["fields"])) for r in rows}
 
 
 def read_committed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The table as of the newest commit."""
-    return spark.read.parquet(version_path(root, table, latest_version(spark, root)))
+    version, schemas = latest_commit(spark, root)
+    return spark.read.schema(schemas[table]).parquet(version_path(root, table, version))

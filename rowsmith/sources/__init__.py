@@ -6,6 +6,7 @@ from rowsmith.sources.json_lines import (
     inferred_struct,
     is_blank,
     parse_records,
+    read_json_lines,
     scan_inferred,
     user_records,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "is_blank",
     "list_table",
     "parse_records",
+    "read_json_lines",
     "read_table",
     "scan_inferred",
     "user_records",

@@ -10,15 +10,16 @@ else: a BIGINT field takes JSON integers within BIGINT, so ``"17"`` and
 ``28.0`` give null, and a STRING field takes JSON strings only. The JSON parser
 converts BIGINT fields that way by itself; STRING fields are parsed as VARIANT
 values, which keep the JSON kind of the value, and kept only when the kind is
-a string. A line that is not one JSON object (an array, a cut-off line, a
-trailing comma, ``null``) gives null in every field. Blank lines give no row.
+a string. A line that is not exactly one JSON object (an array, a cut-off line,
+two objects, text behind the object, single quotes, ``NaN``, ``null``) gives null
+in every field. Blank lines give no row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +43,8 @@ _ACCEPTED_KINDS: dict[str, tuple[str, ...]] = {
 }
 
 _PARSED = "__parsed"
+_END = "__end"
+_LINE = "__line"
 
 
 def _quoted(name: str) -> str:
@@ -70,18 +73,38 @@ def typed_value(v: Column, sql_type: str) -> Column:
     return F.when(json_kind(v).isin(*kinds), F.variant_get(v, "$", sql_type))
 
 
-def parse_variants(value: Column, fields: Sequence[str]) -> Column:
-    """One ``from_json`` pass that yields a struct of VARIANT fields plus the
-    corrupt-record flag. Blank lines give a null struct. With every field a
-    VARIANT no value can fail conversion, so the flag is set exactly for lines
-    that are not one JSON object."""
-    ddl = ", ".join(f"{_quoted(f)} variant" for f in fields) + f", {_quoted(CORRUPT_RECORD)} string"
-    return F.from_json(
-        value,
-        ddl,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD},
+def parse_object(value: Column, fields: str | None = None) -> Column:
+    """The line as a struct of ``fields`` (DDL), or as a map of VARIANTs, if it is
+    exactly one JSON object; null for any other line.
+
+    A JSON parser stops at the end of the first value, and would take a line with
+    more text behind it. So each line is parsed as the first of two elements of an
+    array; the second holds the line's own hash. If it isn't found there, the line
+    held more, or less, than one value.
+    """
+    end = F.xxhash64(value)
+    element = f"struct<{fields}, {_END} bigint>" if fields else "map<string, variant>"
+    pair = F.from_json(
+        F.concat(F.lit("["), value, F.lit(f',{{"{_END}":'), end.cast("string"), F.lit("}]")),
+        f"array<{element}>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
+    def first(parsed: Column) -> Column:
+        found = F.get(parsed, F.lit(1))[_END]
+        if not fields:
+            found = F.try_variant_get(found, "$", "bigint")
+        return F.when((F.size(parsed) == 2) & (found == end), F.get(parsed, F.lit(0)))
+
+    # Inside the transformation the parsed pair is a variable, so it is parsed once.
+    return F.transform(F.array(pair), first)[0]
+
+
+def parse_variants(value: Column, fields: Sequence[str]) -> Column:
+    """The line as a struct of VARIANT fields, so that no value can fail conversion;
+    null exactly for lines that are not one JSON object."""
+    return parse_object(value, ", ".join(f"{_quoted(f)}: variant" for f in fields))
+
 
 # Declared types that the JSON parser itself converts exactly as a record
 # field must: BIGINT takes JSON integers within BIGINT and nothing else, and a
@@ -105,12 +128,10 @@ def parse_records(
     """
     types = {f: t.lower() for f, t in record.items()}
     ddl = ", ".join(
-        f"{_quoted(f)} {t if t in _NATIVE_TYPES else 'variant'}" for f, t in types.items()
+        f"{_quoted(f)}: {t if t in _NATIVE_TYPES else 'variant'}" for f, t in types.items()
     )
-    # Permissive parsing is the default; passing no options also lets Catalyst
-    # cut the parsed schema down to the fields a query uses.
     parsed = lines.where(~is_blank(value_col)).select(
-        *keep, F.from_json(F.col(value_col), ddl).alias(_PARSED)
+        *keep, parse_object(F.col(value_col), ddl).alias(_PARSED)
     )
     fields = []
     for f, t in types.items():
@@ -190,7 +211,7 @@ def infer_schema_table(lines: DataFrame, value_col: str = "value") -> DataFrame:
     # The parse gets a projection of its own, so each line is parsed once
     # although the pairs refer to the parsed map twice.
     maps = lines.where(~is_blank(value_col)).select(
-        F.from_json(F.col(value_col), "map<string, variant>").alias("obj")
+        parse_object(F.col(value_col)).alias("obj")
     )
     pairs = maps.select(F.explode(_line_field_kinds(F.col("obj"))).alias("fk"))
     per_field = pairs.groupBy(F.col("fk.field").alias("field")).agg(
@@ -236,7 +257,27 @@ def scan_inferred(
     if schema is None:
         schema = inferred_struct(lines, value_col)
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    parsed = lines.where(~is_blank(value_col)).select(
-        *keep, F.from_json(F.col(value_col), schema, options).alias(_PARSED)
+    line = F.col(value_col)
+    objects = lines.where(~is_blank(value_col)).select(
+        *keep, line.alias(_LINE), F.when(parse_object(line).isNotNull(), line).alias(_PARSED)
     )
-    return parsed.select(*keep, *[F.col(_PARSED).getField(n).alias(n) for n in schema.names])
+    parsed = objects.select(*keep, _LINE, F.from_json(_PARSED, schema, options).alias(_PARSED))
+    fields = {n: F.col(_PARSED).getField(n) for n in schema.names}
+    if CORRUPT_RECORD in fields:
+        fields[CORRUPT_RECORD] = F.when(F.col(_PARSED).isNull(), F.col(_LINE)).otherwise(fields[CORRUPT_RECORD])
+    return parsed.select(*keep, *[c.alias(n) for n, c in fields.items()])
+
+
+def read_json_lines(
+    spark: SparkSession, path: str | list[str], record: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The records of JSON Lines files: one row per non-blank line.
+
+    ``path`` is a file, a folder, a pattern or a list of them; a missing one
+    raises ``PATH_NOT_FOUND``. ``record`` declares the fields and their types, as
+    in ``parse_records``; without it a first pass infers them.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    if record is None:
+        return scan_inferred(lines, keep=())
+    return parse_records(lines, record, keep=())

@@ -30,11 +30,18 @@ from rowsmith.operators.validation import (
     validated_lines,
     with_outcome,
 )
+from rowsmith.session import make_dir
 from rowsmith.sources.json_lines import user_records
 
 # Schema of a landed line.
 LANDED_SCHEMA = "line_id bigint, file_name string, line_no int, value string, landed_at timestamp"
 
+# Schema of a validated line, as the ingest query stores it.
+VALIDATED_SCHEMA = (
+    "line_id bigint, file_name string, line_no int, value string, "
+    "id int, name string, age bigint, reason string, outcome string"
+)
+
 # Longer than any file has lain: none counts as too old.
 ANY_AGE = "36500d"
 
@@ -76,6 +83,7 @@ def start_ingest(
     ``available_now`` the query processes what has landed and stops;
     otherwise it runs on a ``processing_time`` trigger until stopped.
     """
+    make_dir(spark, out)  # there to be read before the first line has landed
     checked = with_outcome(validated_lines(landed_stream(spark, landing, max_file_age=max_file_age)))
     writer = (
         checked.writeStream.format("parquet")
@@ -89,12 +97,12 @@ def start_ingest(
 
 def users_table(spark: SparkSession, out: str) -> DataFrame:
     """Accepted lines committed by the ingest query: line_id, id, name, age."""
-    return accepted(spark.read.parquet(out).where(F.col("outcome") == ACCEPTED))
+    return accepted(spark.read.schema(VALIDATED_SCHEMA).parquet(out).where(F.col("outcome") == ACCEPTED))
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines committed by the ingest query, with their reason."""
-    return rejected(spark.read.parquet(out).where(F.col("outcome") == REJECTED))
+    return rejected(spark.read.schema(VALIDATED_SCHEMA).parquet(out).where(F.col("outcome") == REJECTED))
 
 
 def start_mean_age(

@@ -4,9 +4,11 @@ The lines below are made up for the tests; several are deliberately broken.
 """
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from rowsmith.operators.validation import validated_lines
-from rowsmith.sources.json_lines import infer_schema_table, scan_inferred, user_records
+from rowsmith.session import new_dir
+from rowsmith.sources.json_lines import infer_schema_table, read_json_lines, scan_inferred, user_records
 
 LINES = [
     '{"name":"Nadia", "id":11, "age":41}',
@@ -110,3 +112,41 @@ def test_scan_inferred_with_unusual_keys(spark):
     out = scan_inferred(df).orderBy("line_id")
     assert out.columns == ["line_id", "a`b", "c d", "Ü"]
     assert [tuple(r) for r in out.collect()] == [(0, 1, "x", 2), (1, 3, None, None)]
+
+
+# Made-up lines that a lenient parser takes for one object.
+NOT_ONE_OBJECT = [
+    '{"id":1}{"id":2,"more":3}',
+    '{"id":1},{"id":2}',
+    '{"id":1} x',
+    "{'id':1}",
+    '{"id":NaN}',
+    '{"id":1}] x',
+    '{"id":1},{"__end":5}] x',
+    '[{"id":1}]',
+]
+
+
+def test_only_exactly_one_object_counts(spark):
+    rows = [(i, "f", i, v) for i, v in enumerate([*NOT_ONE_OBJECT, ' {"id":1} '])]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, value string")
+    last = len(NOT_ONE_OBJECT)
+    assert {r.line_id: r.id for r in user_records(df).collect()} == {**dict.fromkeys(range(last)), last: 1}
+    reasons = {r.line_id: r.reason for r in validated_lines(df).collect()}
+    assert reasons == {**dict.fromkeys(range(last), "malformed"), last: None}
+    assert [r.field for r in infer_schema_table(df).orderBy("position").collect()] == ["_corrupt_record", "id"]
+    scanned = {r.line_id: (r._corrupt_record, r.id) for r in scan_inferred(df).collect()}
+    assert scanned == {**{i: (v, None) for i, v in enumerate(NOT_ONE_OBJECT)}, last: (None, 1)}
+
+
+def test_read_json_lines_files(spark):
+    path = new_dir(spark, "json_lines")
+    made_up = [('{"id": 1, "name": "Ada\\rB"}',), ("",), ('{"id": 2, "size": 1.5}',)]
+    spark.createDataFrame(made_up, "value string").coalesce(1).write.text(path)
+    inferred = read_json_lines(spark, path)
+    assert inferred.columns == ["id", "name", "size"]
+    assert sorted(map(tuple, inferred.collect())) == [(1, "Ada\rB", None), (2, None, 1.5)]
+    declared = read_json_lines(spark, path, {"name": "string", "id": "bigint"})
+    assert sorted(declared.collect(), key=lambda r: r.id) == [("Ada\rB", 1), (None, 2)]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_json_lines(spark, path + "_missing")

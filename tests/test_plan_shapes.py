@@ -43,14 +43,12 @@ def test_spellings_combine_map_side(spark, sf001):
     assert plan.count("partial_count") >= 2 and "collect_list" not in plan
 
 
-def test_single_field_jobs_parse_only_that_field(spark, sf001):
-    plan = landed.ages_sql(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert "StructField(id," not in plan and "StructField(name," not in plan
+def test_resent_lines_are_counted_before_any_exchange(spark, sf001):
+    plan = _plan(audits.resent_lines(spark, sf001))
+    assert "Join" not in plan and "partial_count" in plan
 
 
-def test_resent_lines_group_texts_only_after_the_hash_filter(spark, sf001):
-    plan = _plan(audits.resent_lines(spark, sf001))
-    assert "LeftSemi" in plan
-    # The text grouping sits above the semi join; the hash count combines map-side.
-    assert plan.index("hashpartitioning(value") < plan.index("LeftSemi")
-    assert "partial_count" in plan
+def test_lines_are_parsed_once(spark, sf001):
+    for job in (landed.records, landed.ages_sql, landed.inferred_schema):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") + plan.count("JsonToStructs") <= 1

@@ -1,6 +1,6 @@
 """Retried tasks: a callback attempt that fails part-way leaves recorded rows
-behind, and the retry records them again; reading back still gives one row per
-key. Runs in its own Spark process whose master allows task retries."""
+behind, and the retry records them again; reading back still gives every row
+once. Runs in its own Spark process whose master allows task retries."""
 
 import os
 import subprocess
@@ -21,7 +21,7 @@ SCRIPT = textwrap.dedent(
              .config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
     folder = sys.argv[1] + "/recorded"
     df = spark.range(0, 1000, numPartitions=2).selectExpr("id AS line_id", "CAST(id AS STRING) AS value")
-    recorder = FileRecorder(folder, ["line_id", "value"], flush_rows=100)
+    recorder = FileRecorder(spark, folder, df.schema, flush_rows=100)
 
     class FailingOnce:
         def open(self, partition_id, attempt):
@@ -38,9 +38,9 @@ SCRIPT = textwrap.dedent(
             return handle
 
     deliver(df, FailingOnce())
-    got = read_recorded(spark, folder, "line_id")
-    files = [f for f in __import__("os").listdir(folder) if f.endswith(".parquet")]
-    attempts = sorted({f.split("-attempt-")[1][0] for f in files if f.startswith("part-00000")})
+    got = read_recorded(spark, folder, df.schema)
+    names = __import__("os").listdir(folder)
+    attempts = sorted(n.split("-")[1] for n in names if n.startswith("attempt=00000"))
     print("RESULT", got.count(), got.selectExpr("count(DISTINCT line_id)").first()[0], ",".join(attempts))
     spark.stop()
     """

@@ -54,17 +54,26 @@ def test_order_across_files(spark):
     assert len(by_file) == 100
 
 
-def test_recorder_keeps_one_row_per_key(spark):
+def test_recorder_keeps_one_attempt_per_partition(spark):
     folder = new_dir(spark, "t_rec")
     df = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "line_id long, value string")
-    rec = FileRecorder(folder, ["line_id", "value"])
+    rec = FileRecorder(spark, folder, df.schema)
     deliver(df, rec)
     deliver(df, rec)  # a second delivery stands in for retried tasks
-    got = read_recorded(spark, folder, "line_id")
+    got = read_recorded(spark, folder, df.schema)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
     assert got.count() == 50
     assert sorted(r.line_id for r in got.collect()) == list(range(50))
 
 
+def test_recorder_keeps_repeated_and_null_rows(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (None, None)], "line_id long, value string")
+    folder = new_dir(spark, "t_rec")
+    deliver(df, FileRecorder(spark, folder, df.schema))
+    got = read_recorded(spark, folder, df.schema).collect()
+    assert sorted(map(str, got)) == sorted(map(str, df.collect()))
+
+
 def test_plain_callback_runs_on_workers(spark):
     df = spark.createDataFrame([Row(x=1), Row(x=2)])
     acc = spark.sparkContext.accumulator(0)
