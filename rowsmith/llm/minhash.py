@@ -6,10 +6,11 @@ shingles, and two texts agree in a function with the probability that their sets
 shingles have in common. Texts that agree in all six values of one of 20 bands are
 candidates, and their exact Jaccard similarity decides.
 
-A band's texts are first compared with the smallest of them. Only those that aren't
-similar to it are compared with all others. So every similar pair of a band ends up
-connected, while a large group of near copies costs one comparison for each member.
-Equal texts are one text throughout.
+The texts that agree in a band are first compared with their hub, the one among them
+that meets most texts in its bands. Those that aren't similar to it are then compared
+with the texts they share a telling shingle with. So every similar pair of a band ends
+up connected, while a large group of near copies costs about one comparison for each
+member. Equal texts are one text throughout.
 
 Null texts count as empty; texts without a word have equal fingerprints. In the order
 of documents a missing id comes first, and of equal ids the smaller text.
@@ -18,6 +19,7 @@ of documents a missing id comes first, and of equal ids the smaller text.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,7 @@ from rowsmith.sources.tables import read_table
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 6
 MIN_SIMILARITY = 0.8
+_ROUNDING = 1e-6
 _RANDOM = np.random.default_rng(20240301).integers(0, 2**63, (2, BANDS * ROWS), dtype=np.uint64)
 _FACTORS, _TERMS = _RANDOM[0] | np.uint64(1), _RANDOM[1]
 _SHINGLES_AT_ONCE = 1 << 15
@@ -90,65 +93,109 @@ def band_keys(text: Column) -> Column:
     return of(text)
 
 
-def similar_pairs(docs: DataFrame, text_col: str, pairs: DataFrame, folder: str, name: str, parts: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: text keys) whose texts have a Jaccard similarity of at least ``MIN_SIMILARITY``. The sets
-    of shingles are stored once, however many pairs a text is in."""
-    store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), folder, name, parts)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            part, wanted = part_of(keys, parts), np.zeros(len(keys), bool)
-            for p in np.unique(part).tolist():
-                wanted[part == p] = find_in(folder, name, p, keys[part == p])[0]
-            batch, part = batch.filter(pa.array(wanted)), part[wanted]
-            for at, texts in slices(batch.column(1)):
-                hashes, cuts = shingles(texts)
-                hashes = (hashes >> np.uint64(32)).astype("<u4")
-                values = [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([pa.array(part[at : at + len(texts)], pa.int32()), batch.column(0).slice(at, len(texts)), pa.array(values, pa.binary())], ["part", "key", "shingles"])
-
-    def keep(table: pa.Table) -> pa.Table:
-        part, of_key = table["part"][0].as_py(), dict(zip(table["key"].to_numpy().view(np.uint64).tolist(), table["shingles"].to_pylist(), strict=True))
-        of_key = dict(sorted(of_key.items()))
-        save(folder, f"{name}_ends", part, np.cumsum([len(v) // 4 for v in of_key.values()]))
-        save(folder, f"{name}_sets", part, np.frombuffer(b"".join(of_key.values()), "<u4"))
-        return pa.table({"part": pa.array([part], pa.int32())})
-
-    def set_of(key: int) -> np.ndarray:
-        part = int(part_of(np.array([key], np.uint64), parts)[0])
-        at, ends = int(np.searchsorted(load(folder, name, part), np.uint64(key))), load(folder, f"{name}_ends", part)
-        return load(folder, f"{name}_sets", part)[ends[at - 1] if at else 0 : ends[at]]
-
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for one, other in zip(*(map(set_of, c.to_numpy().view(np.uint64).tolist()) for c in (a, b)), strict=True):
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(both >= MIN_SIMILARITY * (len(one) + len(other) - both))
-        return pa.array(found, pa.bool_())
-
-    found = docs.select(text_key(F.col(text_col)).alias("key"), text_col).mapInArrow(sets, "part int, key bigint, shingles binary")
-    found.groupBy("part").applyInArrow(keep, "part int").agg(F.count("*")).collect()
-    return pairs.where(similar("a", "b"))
+class ShingleSets:
+    """The sets of shingles of those texts whose keys are in ``keys``, stored once, however many comparisons a text is in."""
+
+    def __init__(self, docs: DataFrame, text_col: str, keys: DataFrame):
+        self.folder, self.parts = new_folder(docs.sparkSession, "shingles"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        folder, parts = self.folder, self.parts
+        store(keys, folder, "texts", parts)
+
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(0).to_numpy().view(np.uint64)
+                part, wanted = part_of(keys, parts), np.zeros(len(keys), bool)
+                for p in np.unique(part).tolist():
+                    wanted[part == p] = find_in(folder, "texts", p, keys[part == p])[0]
+                batch, part = batch.filter(pa.array(wanted)), part[wanted]
+                for at, texts in slices(batch.column(1)):
+                    hashes, cuts = shingles(texts)
+                    hashes = (hashes >> np.uint64(32)).astype("<u4")
+                    values = [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+                    yield pa.RecordBatch.from_arrays([pa.array(part[at : at + len(texts)], pa.int32()), batch.column(0).slice(at, len(texts)), pa.array(values, pa.binary())], ["part", "key", "shingles"])
+
+        def keep(table: pa.Table) -> pa.Table:
+            part, of_key = table["part"][0].as_py(), dict(zip(table["key"].to_numpy().view(np.uint64).tolist(), table["shingles"].to_pylist(), strict=True))
+            of_key = dict(sorted(of_key.items()))
+            save(folder, "ends", part, np.cumsum([len(v) // 4 for v in of_key.values()]))
+            save(folder, "sets", part, np.frombuffer(b"".join(of_key.values()), "<u4"))
+            return pa.table({"part": pa.array([part], pa.int32())})
+
+        found = docs.select(text_key(F.col(text_col)).alias("key"), text_col).mapInArrow(sets, "part int, key bigint, shingles binary")
+        found.groupBy("part").applyInArrow(keep, "part int").agg(F.count("*")).collect()
+
+    def of(self, keys: pa.Array) -> Iterator[np.ndarray]:
+        """The set of each text, in ascending order."""
+        keys = keys.to_numpy().view(np.uint64)
+        for key, part in zip(keys, part_of(keys, self.parts).tolist(), strict=True):
+            at, ends = int(np.searchsorted(load(self.folder, "texts", part), key)), load(self.folder, "ends", part)
+            yield load(self.folder, "sets", part)[ends[at - 1] if at else 0 : ends[at]]
+
+    def similar(self, a: str, b: str) -> Column:
+        """Whether two texts have a Jaccard similarity of at least ``MIN_SIMILARITY``."""
+
+        @F.arrow_udf("boolean")
+        def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+            found = []
+            for one, other in zip(self.of(a), self.of(b), strict=True):
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                found.append(both >= MIN_SIMILARITY * (len(one) + len(other) - both))
+            return pa.array(found, pa.bool_())
+
+        return similar(a, b)
+
+    def leading(self, hub: str, member: str) -> Column:
+        """The first shingles of a text in an order that puts those that its hub lacks (``own`` of them) before the hub's.
+        There are so many that any text similar to this one has one of them, whatever the order."""
+
+        @F.arrow_udf("struct<size: int, hub_size: int, own: int, shingles: array<int>>")
+        def leading(hubs: pa.Array, members: pa.Array) -> pa.Array:
+            sizes, firsts = [], []
+            for hub, own in zip(self.of(hubs), self.of(members), strict=True):
+                known = np.isin(own, hub, assume_unique=True)
+                number = len(own) - math.ceil(MIN_SIMILARITY * len(own) - _ROUNDING) + 1
+                sizes.append((len(own), len(hub), len(own) - int(known.sum())))
+                firsts.append(np.concatenate([own[~known], own[known]])[:number].view(np.int32))
+            columns = [pa.array(c, pa.int32()) for c in np.array(sizes, np.int32).reshape(-1, 3).T]
+            return pa.StructArray.from_arrays([*columns, pa.array(firsts, pa.list_(pa.int32()))], ["size", "hub_size", "own", "shingles"])
+
+        return leading(hub, member)
 
 
 def near_duplicate_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(node, component): text keys of the texts that are similar to another one, and the smallest key they connect to."""
-    spark = docs.sparkSession
-    ship_library(spark)
-    folder, parts = new_folder(spark, "minhash"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ship_library(docs.sparkSession)
     prints = docs.select(text_key(F.col(text_col)).alias("member"), band_keys(F.col(text_col)).alias("bands"))
     prints = checkpoint(prints).dropDuplicates(["member"]).select("member", F.posexplode("bands").alias("band", "key"))
-    smallest = prints.groupBy("band", "key").agg(F.min("member").alias("first"), F.count("*").alias("members")).where("members > 1")
-    members = checkpoint(prints.join(smallest, ["band", "key"]).select("band", "key", "member", "first"))
-    pairs = checkpoint(members.where("member != first").select(F.col("first").alias("a"), F.col("member").alias("b")).distinct())
-    links = checkpoint(similar_pairs(docs, text_col, pairs, folder, "first", parts))
-    linked = links.select(F.col("a").alias("first"), F.col("b").alias("member"))
-    others = members.where("member != first").join(linked, ["first", "member"], "left_anti").select("band", "key", F.col("member").alias("other"))
-    more = members.where("member != first").join(others, ["band", "key"]).where("member != other")
-    more = more.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
-    return components(links.unionByName(similar_pairs(docs, text_col, checkpoint(more), folder, "other", parts)))
+    shared = prints.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = checkpoint(prints.join(shared, ["band", "key"]))
+    company = shared.groupBy("member").agg(F.sum("members").alias("company"))
+    hubs = shared.join(company, "member").groupBy("band", "key").agg(F.max_by("member", F.struct("company", "member")).alias("hub"))
+    members = checkpoint(shared.join(hubs, ["band", "key"]).select("hub", "member").distinct())
+    sets = ShingleSets(docs, text_col, members.select("member").distinct())
+    members = checkpoint(members.withColumn("near", F.col("hub") == F.col("member")).withColumn("near", F.col("near") | sets.similar("hub", "member")))
+    links = members.where("near and hub != member").select(F.col("hub").alias("a"), F.col("member").alias("b"))
+    return components(links.unionByName(_away_from_hubs(members, components(links), sets)))
+
+
+def _away_from_hubs(members: DataFrame, known: DataFrame, sets: ShingleSets) -> DataFrame:
+    """Similar pairs (a, b) of texts of one hub that ``known`` doesn't connect yet. At least one of them, x, isn't near the hub.
+
+    If the other one, y, isn't shorter than the hub, x has more in common with y than with the hub, so the two share a
+    shingle that the hub lacks. Only a shorter y is looked up by the hub's shingles too. So the texts around a hub
+    don't meet through what all of them share.
+    """
+    open_hubs = members.where("not near").select("hub").distinct()
+    rows = members.join(open_hubs, "hub").join(known.withColumnRenamed("node", "member"), "member", "left")
+    rows = rows.select("hub", "member", "near", F.coalesce("component", "member").alias("component"), sets.leading("hub", "member").alias("lead"))
+    rows = checkpoint(rows).select("hub", "member", "near", "component", "lead.size", "lead.hub_size", "lead.own", F.posexplode("lead.shingles").alias("at", "shingle"))
+    x = rows.where("not near").alias("x")
+    y = rows.where("at < own or size < hub_size").alias("y")
+    most = F.least(F.expr("x.size - x.at"), F.expr("y.size - y.at"))  # in common, if this is the first shingle in common
+    enough = most * (1 + MIN_SIMILARITY) + _ROUNDING >= MIN_SIMILARITY * F.expr("x.size + y.size")
+    same = F.expr("x.hub = y.hub and x.shingle = y.shingle and x.component != y.component")
+    pairs = x.join(y, same & enough).select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
+    return checkpoint(pairs.distinct()).where(sets.similar("a", "b"))
 
 
 def edited_texts(texts: list[str]) -> list[str]:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,8 +151,6 @@ def test_packed_sequences_give_the_texts_back(docs, rows):
 
 def test_language_model_is_a_distribution_and_beats_word_frequencies(docs, rows):
     model = language_model.train(docs)
-    import pyarrow as pa
-
     known = sorted({w.lower() for r in rows for w in (r[1] or "").split(" ") if w.strip() == w and w})
     one = lambda texts: 10 ** language_model.score_texts(pa.array(texts, pa.large_string()), model)[3]
     assert all(0 < p < 1 for p in one([*known[:5], "", None, "never-seen words"]))
@@ -184,11 +184,36 @@ def test_similar_texts_are_classed_together(spark):
     assert classes[keys[0]] == classes[keys[1]] and keys[2] not in classes
 
 
+def test_classes_of_many_near_copies_match_all_pairs_compared(spark):
+    rnd = random.Random(4)
+    start, texts = [f"w{i}" for i in range(80)], []
+    for _ in range(150):
+        words = list(start)
+        for _ in range(rnd.randint(0, 6)):
+            at = rnd.randrange(len(words))
+            words[at : at + 1] = rnd.choice([[], [f"new{rnd.randrange(40)}"], [words[at], "more"]])
+        texts.append(" ".join(words))
+    texts = sorted({*texts, " ".join(start[:70]), "", " "})
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(len(t.split()) - 4, min(len(t.split()), 1)))} for t in texts]
+    prints = minhash.signatures(pa.array(texts, pa.large_string())).reshape(len(texts), minhash.BANDS, minhash.ROWS)
+    group = {i: {i} for i in range(len(texts))}
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if (prints[i] == prints[j]).all(axis=1).any() and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and group[i] is not group[j]:
+            group[i] |= group[j]
+            group.update(dict.fromkeys(group[j], group[i]))
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.node: r.component for r in minhash.near_duplicate_texts(df).collect()}
+    of_text = dict(df.select("text", minhash.text_key(F.col("text"))).collect())
+    got = collections.defaultdict(set)
+    for i, t in enumerate(texts):
+        got[found.get(of_text[t], of_text[t])].add(i)
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, {id(g): g for g in group.values()}.values()))
+    assert 1 < len(got) < len(texts)
+
+
 def test_licences_on_held_out_paragraphs():
     ordinary = [" ".join(random.Random(i).choices(WORDS, k=30)) for i in range(400)]
     classifier = licences.train(ordinary)
-    import pyarrow as pa
-
     texts, labels = licences.examples(ordinary, seed=99)
     own, first, _ = licences.features(pa.array(texts, pa.large_string()))
     assert (licences.probabilities(classifier, own, first).argmax(axis=1) == labels).mean() > 0.97
