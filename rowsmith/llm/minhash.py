@@ -171,7 +171,8 @@ def near_duplicate_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     shared = checkpoint(prints.join(shared, ["band", "key"]))
     company = shared.groupBy("member").agg(F.sum("members").alias("company"))
     hubs = shared.join(company, "member").groupBy("band", "key").agg(F.max_by("member", F.struct("company", "member")).alias("hub"))
-    members = checkpoint(shared.join(hubs, ["band", "key"]).select("hub", "member").distinct())
+    members = shared.join(hubs, ["band", "key"]).groupBy("hub", "member").agg(F.collect_list(F.hash("band", "key")).alias("bands"))
+    members = checkpoint(members)
     sets = ShingleSets(docs, text_col, members.select("member").distinct())
     members = checkpoint(members.withColumn("near", F.col("hub") == F.col("member")).withColumn("near", F.col("near") | sets.similar("hub", "member")))
     links = members.where("near and hub != member").select(F.col("hub").alias("a"), F.col("member").alias("b"))
@@ -179,7 +180,7 @@ def near_duplicate_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _away_from_hubs(members: DataFrame, known: DataFrame, sets: ShingleSets) -> DataFrame:
-    """Similar pairs (a, b) of texts of one hub that ``known`` doesn't connect yet. At least one of them, x, isn't near the hub.
+    """Similar pairs (a, b) of texts that agree in a band and that ``known`` doesn't connect yet. At least one of them, x, isn't near the hub.
 
     If the other one, y, isn't shorter than the hub, x has more in common with y than with the hub, so the two share a
     shingle that the hub lacks. Only a shorter y is looked up by the hub's shingles too. So the texts around a hub
@@ -187,14 +188,15 @@ def _away_from_hubs(members: DataFrame, known: DataFrame, sets: ShingleSets) ->
     """
     open_hubs = members.where("not near").select("hub").distinct()
     rows = members.join(open_hubs, "hub").join(known.withColumnRenamed("node", "member"), "member", "left")
-    rows = rows.select("hub", "member", "near", F.coalesce("component", "member").alias("component"), sets.leading("hub", "member").alias("lead"))
-    rows = checkpoint(rows).select("hub", "member", "near", "component", "lead.size", "lead.hub_size", "lead.own", F.posexplode("lead.shingles").alias("at", "shingle"))
+    rows = rows.select("hub", "member", "near", "bands", F.coalesce("component", "member").alias("component"), sets.leading("hub", "member").alias("lead"))
+    rows = checkpoint(rows).select("hub", "member", "near", "bands", "component", "lead.size", "lead.hub_size", "lead.own", F.posexplode("lead.shingles").alias("at", "shingle"))
     x = rows.where("not near").alias("x")
     y = rows.where("at < own or size < hub_size").alias("y")
     most = F.least(F.expr("x.size - x.at"), F.expr("y.size - y.at"))  # in common, if this is the first shingle in common
     enough = most * (1 + MIN_SIMILARITY) + _ROUNDING >= MIN_SIMILARITY * F.expr("x.size + y.size")
     same = F.expr("x.hub = y.hub and x.shingle = y.shingle and x.component != y.component")
-    pairs = x.join(y, same & enough).select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
+    agree = F.arrays_overlap("x.bands", "y.bands")
+    pairs = x.join(y, same & enough & agree).select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
     return checkpoint(pairs.distinct()).where(sets.similar("a", "b"))
 
 
