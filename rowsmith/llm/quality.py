@@ -6,10 +6,9 @@ at least twice in it. Across documents, lines are compared by the hash of their
 trimmed lower-case form. A line above the limit of its host (menus, notices,
 footers) is removed, and a document that keeps too little of itself is rejected.
 
-The count of a line is the number of different surroundings it has on the host, not
-the number of rows: each document stands for the smallest hash among its other
-lines. Copies and near copies therefore count about once, and a text isn't taken
-for boilerplate because it was copied.
+The count of a line is the number of different texts on the host that hold it, not
+the number of rows: exact copies count once, so a text isn't taken for boilerplate
+because it was copied.
 
 Null texts count as empty, and a null host is a host like any other. Equal rows get
 equal verdicts.
@@ -25,8 +24,8 @@ from rowsmith.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line that stands in more different surroundings on one host is removed.
-MAX_SURROUNDINGS = 100
+#: A line that stands in more different documents of one host is removed.
+MAX_DOCUMENTS = 100
 #: A document needs this share of its characters outside removed lines.
 MIN_LEFT = 0.2
 WORD = f"[^{SPACE}]+"
@@ -42,11 +41,11 @@ def _lines(text: Column) -> Column:
 
 
 def measure(docs: DataFrame, text: Column, host: Column, keys: list[Column]) -> DataFrame:
-    """``keys``, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, and of each text's different lines
-    the hashes and lengths, in two arrays of one order."""
+    """``keys``, host, text_hash, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, and of each text's different
+    lines the hashes and lengths, in two arrays of one order."""
     text = F.coalesce(text, F.lit(""))
     words, lines = F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), _lines(text)
-    df = docs.select(*keys, host.alias("host"), F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"), words.alias("words"), lines.alias("lines"))
+    df = docs.select(*keys, host.alias("host"), F.xxhash64(text).alias("text_hash"), F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"), words.alias("words"), lines.alias("lines"))
     names = [c for c in df.columns if c not in ("words", "lines")]
     # A window's hash and, in the low bits, its position: sorting brings equal windows together.
     bits = F.ceil(F.log2(F.size("words") + 1)).cast("int")
@@ -76,21 +75,18 @@ def measure(docs: DataFrame, text: Column, host: Column, keys: list[Column]) ->
     return df.select(*rest, covered.alias("n_repeat_words"))
 
 
-def frequent_lines(measured: DataFrame, max_surroundings: int = MAX_SURROUNDINGS) -> DataFrame:
-    """(host, line) of every line hash in more than ``max_surroundings`` different surroundings on its host."""
-    smallest = F.array_sort(F.array_distinct("line_hashes"))
-    rows = measured.select("host", F.get(smallest, F.lit(0)).alias("least"), F.get(smallest, F.lit(1)).alias("second"), F.explode(F.array_distinct("line_hashes")).alias("line"))
-    around = F.when(F.col("line") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    found = rows.select("host", "line", around.alias("around")).distinct().groupBy("host", "line").count()
-    return found.where(F.col("count") > max_surroundings).select("host", "line")
+def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """(host, line) of every line hash that more than ``max_documents`` different texts of its host hold."""
+    held = measured.select("host", "text_hash", F.explode("line_hashes").alias("line")).distinct()
+    return held.groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line")
 
 
-def judge(measured: DataFrame, max_surroundings: int = MAX_SURROUNDINGS, min_left: float = MIN_LEFT) -> DataFrame:
+def judge(measured: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
     """``measured`` with base_failed, kept, and removed: the hashes of its lines that are above their host's limit."""
     measured = measured.withColumn("_row", F.monotonically_increasing_id())
     lines = measured.select("_row", "host", F.explode(F.arrays_zip("line_hashes", "line_chars")).alias("at"))
     lines = lines.select("_row", F.col("host").alias("on"), F.col("at.line_hashes").alias("hash"), F.col("at.line_chars").alias("chars"))
-    frequent = frequent_lines(measured, max_surroundings)
+    frequent = frequent_lines(measured, max_documents)
     hits = lines.join(frequent, lines.on.eqNullSafe(frequent.host) & (lines.hash == frequent.line))
     hits = hits.groupBy("_row").agg(F.collect_set("hash").alias("removed"), F.sum("chars").alias("removed_chars"))
     total = F.aggregate("line_chars", F.lit(0).cast("bigint"), lambda a, b: a + b)
@@ -105,7 +101,7 @@ def filter_documents(docs: DataFrame, text_col: str = "text", host_col: str = "s
     """The documents that pass, without the lines that are above their host's limit. A changed text gets a new length
     in ``chars_col`` where there is such a column."""
     text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    measured = measure(docs, F.col(text_col), F.col(host_col), [text_hash.alias("text_hash")])
+    measured = measure(docs, F.col(text_col), F.col(host_col), [])
     judged = judge(checkpoint(measured.dropDuplicates(["host", "text_hash"])))
     judged = judged.where(~F.col("kept") | F.col("removed").isNotNull()).select("host", "text_hash", "kept", "removed")
     rows = docs.select(F.struct("*").alias("doc"), F.col(host_col).alias("doc_host"), text_hash.alias("doc_hash"))

@@ -96,14 +96,22 @@ def test_quality_measures(docs, none, rows):
     assert quality.filter_documents(none).count() == 0
 
 
-def test_lines_of_many_surroundings_go_but_copies_stay(spark):
+def test_lines_of_many_documents_go_but_copies_stay(spark):
     footer, body = "all rights and menus", lambda i: "\n".join(f"line {i} {k} " + "word " * 9 + str(i * k) for k in range(9))
     texts = [f"{body(i)}\n{footer}" for i in range(12)] + [body(99)] * 12
     df = spark.createDataFrame([(i, t, "en", "b", len(t)) for i, t in enumerate(texts)], "doc_id int, text string, lang string, source string, n_chars bigint")
-    judged = quality.judge(quality.measure(df, F.col("text"), F.col("source"), [F.col("doc_id")]).checkpoint(), max_surroundings=5)
+    judged = quality.judge(quality.measure(df, F.col("text"), F.col("source"), [F.col("doc_id")]).checkpoint(), max_documents=5)
     assert {r.doc_id: len(r.removed or []) for r in judged.collect()} == {i: int(i < 12) for i in range(24)}
 
 
+def test_pages_made_mostly_of_shared_lines_lose_them(spark):
+    menu = [f"menu entry {k} " + "word " * 9 for k in range(30)]
+    texts = ["\n".join([*menu, *(f"own line {i} {k}" for k in range(3))]) for i in range(20)]
+    df = spark.createDataFrame([(i, t, "b") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    judged = quality.judge(quality.measure(df, F.col("text"), F.col("source"), [F.col("doc_id")]).checkpoint(), max_documents=10)
+    assert [(len(r.removed or []), r.kept) for r in judged.collect()] == [(30, False)] * 20
+
+
 def test_secret_positions_and_redaction(docs, none):
     found = secrets.judged_spans(secrets.candidates(docs, F.col("text"), F.col("source"), F.col("lang"), [F.col("doc_id")])).where("size(spans) > 0").collect()
     assert [(r.doc_id, [(s.start, s.end) for s in r.spans]) for r in found] == [(104, [(5, 26)])]
