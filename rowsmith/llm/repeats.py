@@ -14,7 +14,10 @@ document with a smaller id, or before it in the same one. The result is exact (u
    single strings are compared, in the same way.
 4. The texts are read once more, and what the two indexes know as a repeat is cut out.
 
-A passage that a third of all documents share is one row for each slice of a task.
+Both indexes are dealt out by the strings' own hashes, so that the many different
+strings around the ends of a common passage spread over all tasks although they share
+anchors. A passage that a third of all documents share is one row for each slice of a
+task.
 
 Null texts count as empty and a missing id as the smallest. Rows that agree in id are
 one document each, compared by position: of equal rows, none is earlier.
@@ -31,14 +34,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.common import slices
-from rowsmith.llm.stored_arrays import every_part, find, find_in, joined, new_folder, packed_rows, part_of, save, schema
+from rowsmith.llm.stored_arrays import every_part, find, find_in, joined, new_folder, packed_rows, part_of, save, schema, store
 from rowsmith.llm.words import mix, prefix_sums, span_hashes, text_bytes
 from rowsmith.session import ship_library
 from rowsmith.sources.tables import read_table
 
 LENGTH = 100
 _ANCHOR = 32
-_PLACES = ["keys", "anchors", "docs", "starts"]
+_PLACES = ["keys", "docs", "starts"]
 
 
 class Blocks(NamedTuple):
@@ -92,41 +95,48 @@ def _first_two(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[
     return order[new], order[second]
 
 
-def _places(keys: np.ndarray, anchors: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: int) -> pa.RecordBatch:
+def _places(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: int) -> pa.RecordBatch:
     """What one slice sends: of each key the first place, and the second to show that it repeats."""
     chosen = np.sort(np.concatenate(_first_two(keys, docs, starts)))
-    columns = dict(zip(_PLACES, (keys[chosen], anchors[chosen], docs[chosen], starts[chosen].astype("<u4")), strict=True))
-    return packed_rows(part_of(anchors[chosen], parts), columns)
+    columns = dict(zip(_PLACES, (keys[chosen], docs[chosen], starts[chosen].astype("<u4")), strict=True))
+    return packed_rows(part_of(keys[chosen], parts), columns)
 
 
 def _merge_places(folder: str, name: str):
-    """A task that stores, for one range of anchors, the first place of every repeated key, and the anchors of several keys."""
+    """A task that stores, for one range of keys, the first place of every repeated one."""
 
     def merge(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        keys, anchors, docs = (joined(table[c], "<u8") for c in _PLACES[:3])
+        keys, docs = (joined(table[c], "<u8") for c in _PLACES[:2])
         starts = joined(table["starts"], "<u4")
         first, second = _first_two(keys, docs, starts)
         repeated = first[np.isin(keys[first], keys[second], assume_unique=True)]
         for column, values in ((name, keys), (f"{name}_doc", docs), (f"{name}_start", starts)):
             save(folder, column, part, values[repeated])
-        different, counts = np.unique(anchors[first], return_counts=True)
-        save(folder, f"{name}_anchor", part, different[counts > 1])
         return pa.table({"part": pa.array([part], pa.int32()), "repeated": [len(repeated)]})
 
     return merge
 
 
+def _anchor_ranges(blocks: Blocks) -> pa.RecordBatch:
+    """Of each anchor the smallest and the largest key of its blocks, as signed numbers."""
+    order = np.lexsort((blocks.key.view(np.int64), blocks.anchor))
+    anchors, keys = blocks.anchor[order].view(np.int64), blocks.key[order].view(np.int64)
+    new = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(order) else order
+    last = np.append(new[1:], len(order))[: len(new)] - 1
+    return pa.RecordBatch.from_arrays([pa.array(anchors[new]), pa.array(keys[new]), pa.array(keys[last])], ["anchor", "least", "most"])
+
+
 class Index(NamedTuple):
     folder: str
     parts: int
     length: int
 
-    def earlier(self, name: str, keys: np.ndarray, anchors: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def earlier(self, name: str, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Which of the places come after the key's first one."""
         found = np.zeros(len(keys), bool)
-        part = part_of(anchors, self.parts)
-        order = np.lexsort((keys, part))
+        order = np.argsort(keys)
+        part = part_of(keys, self.parts)
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
             at = int(part[own[0]])
             known, (doc, start) = find_in(self.folder, name, at, keys[own], (f"{name}_doc", f"{name}_start"))
@@ -136,15 +146,15 @@ class Index(NamedTuple):
 
 def _single_strings(index: Index, sums: np.ndarray, offsets: np.ndarray, docs: np.ndarray, blocks: Blocks) -> tuple[np.ndarray, ...]:
     """Which blocks are repeats as a whole; of the others whose anchor has several blocks, the single strings:
-    their starts, hashes and anchors."""
-    whole = index.earlier("block", blocks.key, blocks.anchor, docs[blocks.text], blocks.first - offsets[blocks.text])
+    their starts, hashes and texts."""
+    whole = index.earlier("block", blocks.key, docs[blocks.text], blocks.first - offsets[blocks.text])
     order = np.argsort(blocks.anchor)
     several = np.zeros(len(order), bool)
     several[order] = find(index.folder, "block_anchor", index.parts, blocks.anchor[order])
     chosen = np.flatnonzero(several & ~whole)
     counts = blocks.last[chosen] - blocks.first[chosen] + 1
     starts = np.repeat(blocks.first[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    return whole, starts, span_hashes(sums, starts, starts + index.length), np.repeat(blocks.anchor[chosen], counts), np.repeat(blocks.text[chosen], counts)
+    return whole, starts, span_hashes(sums, starts, starts + index.length), np.repeat(blocks.text[chosen], counts)
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> Index:
@@ -162,13 +172,22 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     sums, ids = prefix_sums(data), _order(batch.column(0).slice(at, len(texts)))
                     blocks = find_blocks(sums, offsets, length)
                     if single:
-                        _, starts, keys, anchors, text = _single_strings(index, sums, offsets, ids, blocks)
-                        yield _places(keys, anchors, ids[text], starts - offsets[text], parts)
+                        _, starts, keys, text = _single_strings(index, sums, offsets, ids, blocks)
+                        yield _places(keys, ids[text], starts - offsets[text], parts)
                     else:
-                        yield _places(blocks.key, blocks.anchor, ids[blocks.text], blocks.first - offsets[blocks.text], parts)
+                        yield _places(blocks.key, ids[blocks.text], blocks.first - offsets[blocks.text], parts)
 
         return task
 
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch.column(0)):
+                data, offsets = text_bytes(texts)
+                yield _anchor_ranges(find_blocks(prefix_sums(data), offsets, length))
+
+    ranges = docs.select(text_col).mapInArrow(anchors, "anchor bigint, least bigint, most bigint")
+    ranges = ranges.groupBy("anchor").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    store(ranges.where("least < most").select("anchor"), index.folder, "block_anchor", parts)
     rows, every = docs.select(id_col, text_col), every_part(spark, parts, _PLACES)
     for name, single in (("block", False), ("string", True)):
         sent = rows.mapInArrow(send(single), schema(_PLACES)).unionByName(every)
@@ -187,8 +206,8 @@ def cut_repeats(docs: DataFrame, index: Index, id_col: str = "doc_id", text_col:
                 data, offsets = text_bytes(texts)
                 sums, ids = prefix_sums(data), _order(own)
                 blocks = find_blocks(sums, offsets, index.length)
-                whole, starts, keys, anchors, text = _single_strings(index, sums, offsets, ids, blocks)
-                starts = starts[index.earlier("string", keys, anchors, ids[text], starts - offsets[text])]
+                whole, starts, keys, text = _single_strings(index, sums, offsets, ids, blocks)
+                starts = starts[index.earlier("string", keys, ids[text], starts - offsets[text])]
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, np.concatenate([blocks.first[whole], starts]), 1)
                 np.add.at(change, np.concatenate([blocks.last[whole], starts]) + index.length, -1)

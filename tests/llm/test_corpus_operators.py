@@ -183,6 +183,16 @@ def test_repeats_match_every_string_compared(docs, rows, none):
     assert repeats.cut_repeats(none, repeats.build_index(none)).count() == 0
 
 
+def test_strings_after_a_common_passage_spread_over_the_parts(spark):
+    rnd = random.Random(5)
+    passage = "".join(rnd.choices("abcdefgh ", k=150))
+    texts = [passage + "".join(rnd.choices("abcdefgh ", k=40)) for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id bigint, text string")
+    index = repeats.build_index(df)
+    stored = [len(np.load(f"{index.folder}/block-{part}.npy")) for part in range(index.parts)]
+    assert sum(stored) > 600 and max(stored) < 1.5 * min(stored)
+
+
 def test_similar_texts_are_classed_together(spark):
     words = [f"w{i}" for i in range(200)]
     near, far = [*words[:100], "new", *words[101:]], words[::-1]
