@@ -2,7 +2,7 @@
 
 Three kinds of candidates always count: assignments to a password-like name, cloud
 access keys, and long hexadecimal strings. A fourth kind, ``format``, takes in other
-well-known key formats, private key headers and logins inside addresses; these
+well-known key formats, private keys and logins inside addresses; these
 stand in manuals and templates too, so one counts only if its value belongs to few
 owners. The values are compared by hash over the whole corpus: (value, owner,
 repository) is made distinct before it is counted, so a value that fills a third of
@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 from rowsmith.llm.common import checkpoint
 from rowsmith.sources.tables import read_table
 
+#: A private key through its END line, or else to the end of its base64 lines. Line ends may be written as \n, and
+#: quotes or comment marks may stand around each line. Possessive groups keep Java's stack flat on long texts.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n\\]*+|[^A-Za-z0-9]*+[A-Za-z0-9+/]{40,}+=*+"
+    r"|(?:\r?\n|\\n)[^A-Za-z0-9+/\n\\]*+[A-Za-z0-9+/]++=*+(?=[^A-Za-z0-9\n\\]*+(?:\n|\\n|$)))*+)"
+)
+#: What a private key's text has besides the key: its END line, line ends, marks.
+AROUND_KEY = r"-----END[\s\S]*|\\[nr]|[^A-Za-z0-9+/=]"
 #: Kind, pattern, group that holds the value, fewest characters of the value.
 KINDS = [
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
@@ -28,8 +37,8 @@ KINDS = [
     ("hex", r"[0-9a-f]+", 0, 24),
     (
         "format",
-        r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|-----BEGIN [A-Z ]*PRIVATE KEY-----"
-        r"|eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{5,}|[a-z]{3,10}://[^\s:/@]{1,64}:[^\s:/@]{1,64}@",
+        r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|" + PRIVATE_KEY
+        + r"|eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{5,}|[a-z]{3,10}://[^\s:/@]{1,64}:[^\s:/@]{1,64}@",
         0,
         10,
     ),
@@ -61,7 +70,9 @@ def _spans(at: int, pattern: str) -> Column:
     value = (lambda hit: F.regexp_extract(hit, pattern, group)) if group else (lambda hit: hit)
 
     def span(s: Column) -> Column:
-        hash_of = F.xxhash64(value(s["hit"]))
+        # A key is the same value however its lines are wrapped or quoted.
+        key = F.regexp_replace(s["hit"], AROUND_KEY, "")
+        hash_of = F.xxhash64(F.when(s["hit"].startswith("-----BEGIN "), key).otherwise(value(s["hit"])))
         end = s["start"] + F.length(s["hit"])
         return F.struct(s["start"].alias("start"), F.lit(at).alias("kind"), end.alias("end"), hash_of.alias("value"))
 

@@ -120,6 +120,23 @@ def test_secret_positions_and_redaction(docs, none):
     assert secrets.redact_documents(none).count() == 0
 
 
+def test_private_keys_of_many_owners_are_found_and_removed_whole(spark):
+    # Random base64 lines made up for the test, no real keys.
+    rnd = random.Random(3)
+    line = lambda n: "".join(rnd.choices("ABCDEFGHabcdefgh0123+/", k=n))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    keys = [[begin, *(line(64) for _ in range(24)), line(22) + "==", end] for _ in range(8)]
+    encrypted = [begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", *keys[5][1:]]
+    copied = "\n".join([begin, line(64), line(10), end])
+    written = ["\n".join(k) for k in keys[:4]] + ["\\n".join(keys[4]), "\n".join(encrypted), "\n".join(keys[6][:-1]), "\n".join(encrypted[:4] + keys[7][1:-1])]
+    rows = [(i, f"before\n{k}\n\nand after", f"owner{i}") for i, k in enumerate(written)] + [(20 + i, f"see {copied}", f"owner{i}") for i in range(4)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    got = {r.doc_id: r.text for r in secrets.redact_documents(df, repository_cols=("source",)).collect()}
+    assert got == {i: "before\n[SECRET]\n\nand after" for i in range(8)} | {20 + i: f"see {copied}" for i in range(4)}
+    long = spark.createDataFrame([(1, begin + "\n" + "ab\n-c " * 200_000, "b")], "doc_id int, text string, source string")
+    assert secrets.redact_documents(long, repository_cols=("source",)).count() == 1
+
+
 def test_mix_redistributes_among_siblings_first(spark):
     leaves = spark.createDataFrame([(["a", "x"], 10), (["a", "y"], 100), (["b", "z"], 1000)], "path array<string>, tokens bigint")
     got = {tuple(r.path): r.budget for r in mixing.budgets(leaves, 2, 120.0, {("a",): 1.0, ("b",): 1.0}, 1).collect()}
