@@ -1,13 +1,17 @@
 """Find licence notices: a trained classifier for paragraphs, confirmed against templates.
 
-A paragraph is a line. Its words and pairs of words, hashed, are the features of a
-multinomial logistic regression over licence families and ``none``. It learns from the
-templates below, shortened and mixed with ordinary text, and from a sample of ordinary
-paragraphs of the corpus, at most ``SAMPLE_DOCUMENTS`` documents. A part that isn't
-learned from calibrates it: a temperature makes its probabilities match, and a
-threshold keeps ordinary text out. A paragraph above the threshold belongs to its
-family if enough of one of the family's templates stands in it, is ``unknown`` if less does, and is
-ordinary text if nothing does.
+A paragraph is a run of lines that aren't blank; comment marks in front of a line don't
+count, so a notice in a source file is one paragraph however it is wrapped. Paragraphs
+are read in overlapping windows of ``WIDTH`` words, so that a long one doesn't drown a
+notice. A window's words and pairs of words, hashed, are the features of a multinomial
+logistic regression over licence families and ``none``. It learns from the templates
+below, shortened and mixed with ordinary text, and from a sample of ordinary lines of
+the corpus, at most ``SAMPLE_DOCUMENTS`` documents. A part that isn't learned from
+calibrates it: a temperature makes its probabilities match, and a threshold keeps
+ordinary text out. A window above the threshold belongs to its family if enough of one
+of the family's templates stands in and around it, is ``unknown`` if less does, and is
+ordinary text if nothing does. A paragraph has one notice for each family found in it,
+or else at most one that is ``unknown``.
 
 Every paragraph of every text is scored. Null and empty texts have no notices, equal
 texts equal ones.
@@ -15,6 +19,7 @@ texts equal ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -59,7 +64,11 @@ SAMPLE_DOCUMENTS = 500
 MIN_EXAMPLES = 40
 #: The share of a template's words, in runs of two, that has to stand in a paragraph.
 MIN_TEMPLATE = 0.7
+#: Words of a window, from one window to the next, and on each side of it where the rest of a template may stand.
+WIDTH, STEP, AROUND = 16, 8, 32
 _BITS, _ROUNDS = 16, 100
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 class Classifier(NamedTuple):
@@ -69,17 +78,67 @@ class Classifier(NamedTuple):
     threshold: float
 
 
+class Windows(NamedTuple):
+    """Windows of words: the features of all words (two each), the words' bytes, and of each window its text, the
+    paragraph's number in it, its first and past-the-end word, and those of its paragraph."""
+
+    own: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    text: np.ndarray
+    paragraph: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    paragraph_first: np.ndarray
+    paragraph_end: np.ndarray
+
+    def around(self, window: int, more: int) -> str:
+        """The window with up to ``more`` words of its paragraph on each side."""
+        first = max(self.first[window] - more, self.paragraph_first[window])
+        end = min(self.end[window] + more, self.paragraph_end[window])
+        return self.data[self.starts[first] : self.ends[end - 1]].tobytes().decode()
+
+
+def _word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Two features for each word: itself, and with the next one of its part. Parts begin at the words ``first``."""
+    hashes = span_hashes(prefix_sums(lowered(data)), starts, ends)
+    at, last = np.arange(len(hashes)), np.repeat(first[1:], np.diff(first))
+    pairs = item_hashes(hashes, at, np.minimum(at + 2, last))
+    return (np.stack([hashes, pairs], axis=1).ravel() >> np.uint64(64 - _BITS)).astype(np.int64)
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every paragraph: the features of all of them, each one's first (n + 1 values), and the text it is in."""
+    """Of every line: the features of all of them, each one's first (n + 1 values), and the text it is in."""
     data, offsets = text_bytes(texts)
     lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
     starts, ends = words(data, offsets)
-    hashes, first = span_hashes(prefix_sums(lowered(data)), starts, ends), np.searchsorted(starts, lines)
-    at = np.arange(len(hashes))
-    last = np.repeat(first[1:], np.diff(first))
-    pairs = item_hashes(hashes, at, np.minimum(at + 2, last))
-    both = np.stack([hashes, pairs], axis=1).ravel() >> np.uint64(64 - _BITS)
-    return both.astype(np.int64), 2 * first, np.searchsorted(offsets, lines[:-1], side="right") - 1
+    first = np.searchsorted(starts, lines)
+    return _word_features(data, starts, ends, first), 2 * first, np.searchsorted(offsets, lines[:-1], side="right") - 1
+
+
+def windows(texts: pa.Array) -> Windows:
+    """The windows of every paragraph of the texts."""
+    data, offsets = text_bytes(texts)
+    lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+    letters = np.concatenate([[0], np.cumsum(_IS_LETTER[data])])
+    # What stands before the first letter of a line is space, indent and comment marks.
+    before = (letters[1:] == np.repeat(letters[lines[:-1]], np.diff(lines)))
+    data = np.where(before, np.uint8(32), data)
+    starts, ends = words(data, offsets)
+    worded = letters[ends] > letters[starts]
+    starts, ends = starts[worded], ends[worded]
+    filled, of = np.diff(letters[lines]) > 0, np.searchsorted(offsets, lines[:-1], side="right") - 1
+    new = filled.copy()
+    new[1:] &= ~filled[:-1] | (of[1:] != of[:-1])
+    first = np.append(np.searchsorted(starts, lines[:-1][new]), len(starts))
+    size, of = np.diff(first), of[new]
+    number = np.arange(len(of)) - np.searchsorted(of, of)
+    counts = 1 + np.maximum(size - WIDTH + STEP - 1, 0) // STEP
+    each = np.repeat(np.arange(len(of)), counts)
+    begin = first[each] + STEP * (np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts))
+    end = np.minimum(begin + WIDTH, first[each + 1])
+    return Windows(_word_features(data, starts, ends, first), data, starts, ends, of[each], number[each], begin, end, first[each], first[each + 1])
 
 
 def probabilities(classifier: Classifier, own: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -94,6 +153,15 @@ def probabilities(classifier: Classifier, own: np.ndarray, first: np.ndarray) ->
     return out
 
 
+def window_probabilities(classifier: Classifier, found: Windows) -> np.ndarray:
+    """A row for each window, a column for each family."""
+    sums = np.zeros((len(found.own) + 1, len(FAMILIES)))
+    np.cumsum(classifier.weights[found.own], axis=0, dtype=np.float64, out=sums[1:])
+    scores = (sums[2 * found.end] - sums[2 * found.first] + classifier.bias) / classifier.temperature
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return scores / scores.sum(axis=1, keepdims=True)
+
+
 def _learn(own: np.ndarray, first: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights and bias by adaptive gradient steps over all examples. Features of few examples get no weight, or chance
     neighbours of a notice would count as signs of one."""
@@ -114,8 +182,9 @@ def _learn(own: np.ndarray, first: np.ndarray, labels: np.ndarray) -> tuple[np.n
 
 
 def template_share(paragraph: str, family: str) -> float:
-    """The largest share of one of the family's templates that stands in the paragraph, in runs of two words."""
-    runs = lambda text: set(zip(w := ["", *text.lower().split()], w[1:], strict=False)) - {("", w[1] if w[1:] else "")}
+    """The largest share of one of the family's templates that stands in the paragraph, in runs of two words. Marks
+    around words don't count."""
+    runs = lambda text: set(zip(w := re.findall(r"\w(?:[\w.-]*\w)?", text.lower()), w[1:], strict=False))
     own = runs(paragraph)
     return max(len(own & runs(t)) / len(runs(t)) for t in TEMPLATES[family])
 
@@ -165,17 +234,23 @@ def find_notices(docs: DataFrame, classifier: Classifier, id_col: str = "doc_id"
         kind = pa.list_(pa.struct({"paragraph": pa.int32(), "family": pa.string(), "probability": pa.float64(), "template_share": pa.float64()}))
         for batch in batches:
             for at, texts in slices(batch.column(1)):
-                own, first, of = features(texts)
-                chances = probabilities(classifier, own, first)
-                found: list[list[dict]] = [[] for _ in range(len(texts))]
-                for line in np.flatnonzero(1 - chances[:, -1] > classifier.threshold).tolist():
-                    text, family = int(of[line]), int(chances[line, :-1].argmax())
-                    number = line - int(np.searchsorted(of, text))
-                    share = template_share(texts[text].as_py().split("\n")[number], FAMILIES[family])
-                    if not share:
+                read = windows(texts)
+                chances = window_probabilities(classifier, read)
+                best: dict[tuple[int, int], dict[str, dict]] = {}
+                for window in np.flatnonzero(1 - chances[:, -1] > classifier.threshold).tolist():
+                    family = FAMILIES[int(chances[window, :-1].argmax())]
+                    if not template_share(read.around(window, 0), family):
                         continue  # not two words in a row of any notice
-                    name = FAMILIES[family] if share >= MIN_TEMPLATE else "unknown"
-                    found[text].append({"paragraph": number, "family": name, "probability": float(1 - chances[line, -1] if name == "unknown" else chances[line, family]), "template_share": share})
+                    share = template_share(read.around(window, AROUND), family)
+                    name = family if share >= MIN_TEMPLATE else "unknown"
+                    chance = float(1 - chances[window, -1] if name == "unknown" else chances[window, :-1].max())
+                    number = int(read.paragraph[window])
+                    names = best.setdefault((int(read.text[window]), number), {})
+                    if name not in names or (share, chance) > (names[name]["template_share"], names[name]["probability"]):
+                        names[name] = {"paragraph": number, "family": name, "probability": chance, "template_share": share}
+                found: list[list[dict]] = [[] for _ in range(len(texts))]
+                for (text, _), names in best.items():
+                    found[text] += [n for name, n in names.items() if name != "unknown" or len(names) == 1]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(found, kind)], [id_col, "notices"])
 
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -252,3 +252,37 @@ def test_licences_on_held_out_paragraphs():
     texts, labels = licences.examples(ordinary, seed=99)
     own, first, _ = licences.features(pa.array(texts, pa.large_string()))
     assert (licences.probabilities(classifier, own, first).argmax(axis=1) == labels).mean() > 0.97
+
+
+WRAPPED = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "apache": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+}
+
+
+def test_wrapped_licence_texts_get_their_family(spark):
+    ordinary = [" ".join(random.Random(i).choices(WORDS, k=30)) for i in range(400)]
+    filler = "\n".join(ordinary[:20])
+    texts, want = [None, "", filler], [[], [], []]
+    for family, notice in WRAPPED.items():
+        for mark in ("", "# ", " * ", "//"):
+            texts.append("\n".join(mark + line for line in ["Copyright someone", "", *notice.split("\n")]) + "\n\ncode()")
+            want.append([(1, family)])
+        texts.append(f"{filler}\n{notice}\n{filler}")
+        want.append([(0, family)])
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = licences.find_notices(df, licences.train(ordinary)).orderBy("doc_id").collect()
+    assert [[(n.paragraph, n.family) for n in r.notices] for r in found] == want
