@@ -1,11 +1 @@
-"""Column expressions: text rendering, prefixes, row texts and SQL registrations."""
-
-from rowsmith.functions.text import (
-    as_text,
-    joined_line,
-    prefixed,
-    row_text,
-    shorten,
-)
-
-__all__ = ["as_text", "joined_line", "prefixed", "row_text", "shorten"]
+"""Text and time expressions, and functions registered for SQL."""

@@ -1,49 +1 @@
-"""Operators over DataFrames: projections, previews, aggregates and validation."""
-
-from rowsmith.operators.aggregates import (
-    IntegerMean,
-    MergeableAggregate,
-    aggregate_column,
-    fold_partitions,
-    integer_mean,
-    mean_state,
-    register_aggregate,
-)
-from rowsmith.operators.preview import first_by_key, first_rows, ranked_preview, text_cells
-from rowsmith.operators.projections import (
-    add_constant,
-    bind_record,
-    bindable,
-    checked_cast,
-    field_at,
-    map_values,
-    select_columns,
-    to_null,
-)
-from rowsmith.operators.validation import accepted, rejected, validated_lines, with_outcome
-
-__all__ = [
-    "IntegerMean",
-    "MergeableAggregate",
-    "accepted",
-    "add_constant",
-    "aggregate_column",
-    "bind_record",
-    "bindable",
-    "checked_cast",
-    "field_at",
-    "first_by_key",
-    "first_rows",
-    "fold_partitions",
-    "integer_mean",
-    "map_values",
-    "mean_state",
-    "ranked_preview",
-    "register_aggregate",
-    "rejected",
-    "select_columns",
-    "text_cells",
-    "to_null",
-    "validated_lines",
-    "with_outcome",
-]
+"""Operators over DataFrames."""

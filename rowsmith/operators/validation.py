@@ -83,6 +83,16 @@ def validated_lines(lines: DataFrame, keep: Sequence[str] = LANDED_COLUMNS) -> D
     )
 
 
+def accepted_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Only the valid lines: ``keep`` columns, then id INT, name, age BIGINT.
+
+    They are unpacked from an array that is null for the others. A filter on the
+    reason would be pushed below the JSON parse and repeat it for each condition.
+    """
+    fields = F.struct(*keep, "id", "name", "age")
+    return validated_lines(lines, keep).select(F.inline(F.when(F.col("reason").isNull(), F.array(fields))))
+
+
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.times import utc_date
 from rowsmith.sources.json_lines import is_blank
 from rowsmith.sources.tables import landed_lines, user_rows
 
@@ -95,15 +96,11 @@ def late_files(spark: SparkSession, base: str) -> DataFrame:
         F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).alias("lines")
     )
     named_day = F.try_to_date(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1))
-    # The UTC day of the first landing, independent of the session time zone.
-    landed_day = F.date_from_unix_date(
-        F.floor(F.unix_seconds(F.col("first_landed").cast("timestamp")) / 86400).cast("int")
-    )
     dated = files.select(
         "file_name",
         named_day.alias("named_day"),
         F.col("lines").cast("bigint").alias("lines"),
-        F.datediff(landed_day, named_day).cast("int").alias("days_late"),
+        F.datediff(utc_date("first_landed"), named_day).cast("int").alias("days_late"),
     )
     return dated.where(F.col("days_late") >= 2)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -58,6 +58,12 @@ def shared_dir(spark: SparkSession) -> str:
     return _plain(sc.getCheckpointDir())
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """The same rows read back from the shared folder, so that a lost executor costs no recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _plain(path: str) -> str:
     """A local ``file:`` URI as a plain path; other URIs and paths unchanged."""
     if path.startswith("file:"):
@@ -80,6 +86,13 @@ def make_dir(spark: SparkSession, path: str) -> str:
     return "file://" + _plain(uri) if uri.startswith("file:") else uri
 
 
+def path_on_store(spark: SparkSession, path: str) -> str:
+    """The whole path as its file system names it, without scheme and host."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(hadoop_path).toUri().getPath()
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -1,15 +1 @@
-"""Sinks: text folders, per-row callbacks and committed tables."""
-
-from rowsmith.sinks.callbacks import FileRecorder, deliver, read_recorded
-from rowsmith.sinks.tables import commit_tables, read_committed
-from rowsmith.sinks.text import read_text_folder, write_text_folder
-
-__all__ = [
-    "FileRecorder",
-    "commit_tables",
-    "deliver",
-    "read_committed",
-    "read_recorded",
-    "read_text_folder",
-    "write_text_folder",
-]
+"""Outputs: text folders, line files, callbacks and committed tables."""

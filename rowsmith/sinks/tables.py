@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,6 +59,16 @@ def mark_committed(spark: SparkSession, root: str, version: str, schemas: Mappin
     spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists").json(marker)
 
 
+def is_committed(spark: SparkSession, root: str) -> bool:
+    """Whether any version under ``root`` is complete."""
+    try:
+        return latest_commit(spark, root)[0] is not None
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def latest_commit(spark: SparkSession, root: str) -> tuple[str, dict[str, StructType]]:
     """The newest committed version under ``root`` and the schemas of its tables."""
     marks = spark.read.schema(_COMMIT).json(f"{root.rstrip('/')}/{_COMMITS}/version=*")

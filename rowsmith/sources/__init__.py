@@ -1,27 +1 @@
-"""Sources: stored tables, plain lists and JSON Lines."""
-
-from rowsmith.sources.collections import distribute, in_list_order, list_table
-from rowsmith.sources.json_lines import (
-    infer_schema_table,
-    inferred_struct,
-    is_blank,
-    parse_records,
-    read_json_lines,
-    scan_inferred,
-    user_records,
-)
-from rowsmith.sources.tables import read_table
-
-__all__ = [
-    "distribute",
-    "in_list_order",
-    "infer_schema_table",
-    "inferred_struct",
-    "is_blank",
-    "list_table",
-    "parse_records",
-    "read_json_lines",
-    "read_table",
-    "scan_inferred",
-    "user_records",
-]
+"""Inputs: tables, lists and JSON Lines."""

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsmith.session import path_on_store
+
 # Characters JSON treats as white space between tokens; a line holding only
 # these is blank and yields no record.
 JSON_WHITESPACE = " \t\r\n"
@@ -269,15 +271,22 @@ def scan_inferred(
 
 
 def read_json_lines(
-    spark: SparkSession, path: str | list[str], record: Mapping[str, str] | None = None
+    spark: SparkSession, path: str | list[str], record: Mapping[str, str] | None = None, file_name: str | None = None
 ) -> DataFrame:
     """The records of JSON Lines files: one row per non-blank line.
 
-    ``path`` is a file, a folder, a pattern or a list of them; a missing one
-    raises ``PATH_NOT_FOUND``. ``record`` declares the fields and their types, as
-    in ``parse_records``; without it a first pass infers them.
+    ``path`` is a file, a folder with all files below it, a pattern or a list of
+    them; a missing one raises ``PATH_NOT_FOUND``. ``record`` declares the fields and
+    their types, as in ``parse_records``; without it a first pass infers them.
+    ``file_name`` names a column for each file's path below ``path``, then one folder.
     """
-    lines = spark.read.text(path, lineSep="\n")
+    lines, keep = spark.read.text(path, lineSep="\n", recursiveFileLookup=True), []
+    if file_name is not None:
+        # File metadata holds a URI, whose escapes url_decode undoes; it would take a plus sign for a space.
+        whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        below = len(path_on_store(spark, path).rstrip("/")) + 2
+        name = F.substring(F.regexp_replace(whole, "^[^:/]+:(//[^/]*)?", ""), below, 2**31 - 1)
+        lines, keep = lines.select("value", name.alias(file_name)), [file_name]
     if record is None:
-        return scan_inferred(lines, keep=())
-    return parse_records(lines, record, keep=())
+        return scan_inferred(lines, keep=keep)
+    return parse_records(lines, record, keep=keep)

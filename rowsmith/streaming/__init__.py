@@ -1,19 +1 @@
-"""Structured Streaming jobs over user lines as they land."""
-
-from rowsmith.streaming.ingest import (
-    current_mean_age,
-    landed_stream,
-    quarantine_table,
-    start_ingest,
-    start_mean_age,
-    users_table,
-)
-
-__all__ = [
-    "current_mean_age",
-    "landed_stream",
-    "quarantine_table",
-    "start_ingest",
-    "start_mean_age",
-    "users_table",
-]
+"""Landed lines as a stream."""

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("user_json", "user_rows", "name_list", "int_list", "customer", "documents")
+TABLES = ("user_json", "user_rows", "name_list", "int_list", "customer", "documents", "events", "lineitem", "orders", "part", "nation", "region")
 
 
 @pytest.fixture(scope="session")
