@@ -1,4 +1,4 @@
-"""Helpers that several operators share: slices of bounded size, cut lineage, connected components."""
+"""Slices of bounded size for array steps."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from rowsmith.session import shared_dir
 
 #: Text bytes that one step of the array code takes at once; a longer text is a step of its own.
 SLICE_BYTES = 1 << 20
@@ -19,12 +15,6 @@ SLICE_BYTES = 1 << 20
 SPACE = r"\x20\x09-\x0D"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """The same rows read back from the shared checkpoint folder, so that a lost executor costs no recomputation."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Runs of consecutive texts of about ``SLICE_BYTES``, each with the index of its first text."""
     if len(texts) == 0:
@@ -34,34 +24,3 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     firsts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist()
     for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=True):
         yield first, texts.slice(first, end - first)
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (a, b): component is the smallest node that it is connected to.
-
-    Alternating large-star and small-star steps: each links a node's neighbours to
-    the smallest of them, until every component is a star. Each step moves at most
-    as many links as there are, whatever the size of a component, and the number of
-    steps grows with the logarithm of the longest path.
-    """
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    links, before = checkpoint(links), None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _to_smallest(both).where("a > b").distinct()
-        links = checkpoint(_to_smallest(links, keep_centre=True).where("a > b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return stars.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-
-
-def _to_smallest(links: DataFrame, keep_centre: bool = False) -> DataFrame:
-    """Link each node's neighbours (only the larger ones without ``keep_centre``) to the smallest of the node and them."""
-    centre = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    out = links.join(centre, "a")
-    if keep_centre:
-        return out.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(centre.select("a", F.col("least").alias("b")))
-    return out.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -33,25 +33,55 @@ from rowsmith.llm.words import item_hashes, lowered, prefix_sums, span_hashes, t
 from rowsmith.session import ship_library
 from rowsmith.sources.tables import read_table
 
+#: Notices by family: the name as texts call it, its identifier, and the usual wording at the top of files.
 TEMPLATES = {
+    "agpl": [
+        "Licensed under the GNU Affero General Public License v3.", "SPDX-License-Identifier: AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-only",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+    ],
     "apache": [
-        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0", "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ],
     "bsd": [
-        "Licensed under the BSD 3-Clause License.",
+        "Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "SPDX-License-Identifier: CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "SPDX-License-Identifier: CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "SPDX-License-Identifier: CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "gpl": [
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
     ],
+    "isc": [
+        "Licensed under the ISC License.", "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "lgpl": [
+        "Licensed under the GNU Lesser General Public License v3.", "SPDX-License-Identifier: LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+    ],
     "mit": [
-        "Released under the MIT License.",
+        "Released under the MIT License.", "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     ],
+    "mpl": [
+        "Licensed under the Mozilla Public License 2.0.", "SPDX-License-Identifier: MPL-2.0", "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
+    ],
+    "unlicense": ["SPDX-License-Identifier: Unlicense", "This is free and unencumbered software released into the public domain."],
+}
+#: Words that tell close families apart: a notice belongs to a family only if it has the same ones as the family's templates.
+TELLING = {
+    "affero": {"affero", "agpl"}, "lesser": {"lesser", "lgpl"},
+    "nc": {"noncommercial", "-nc"}, "nd": {"noderivatives", "noderivs", "-nd"}, "sa": {"sharealike", "-sa"},
 }
 #: Sentences with a notice's words that aren't notices.
 NOT_NOTICES = [
@@ -59,7 +89,9 @@ NOT_NOTICES = [
     "The general public was free to use the work.", "Permission to enter was granted to any person with a ticket.",
 ]
 FAMILIES = [*TEMPLATES, "none"]
-SAMPLE_DOCUMENTS = 500
+#: Ordinary text is learned from a sample: so many different documents, and of them so many characters each and so many
+#: lines of up to so many characters in all. Notices are looked for in every text as a whole.
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, SAMPLE_LINES, SAMPLE_LINE = 500, 20_000, 5_000, 1_000
 #: A feature needs so many examples to get a weight.
 MIN_EXAMPLES = 40
 #: The share of a template's words, in runs of two, that has to stand in a paragraph.
@@ -181,22 +213,50 @@ def _learn(own: np.ndarray, first: np.ndarray, labels: np.ndarray) -> tuple[np.n
     return weights, bias
 
 
+def _runs(text: str) -> set[tuple[str, str]]:
+    """Runs of two words; marks around them don't count."""
+    found = re.findall(r"\w(?:[\w.-]*\w)?", text.lower())
+    return set(zip(found, found[1:], strict=False))
+
+
+def telling(text: str) -> frozenset[str]:
+    """Which of the telling words a text has. Short ones count only in names such as BY-NC."""
+    text = text.lower()
+    own = {*re.findall(r"[a-z]+", text), *re.findall("-[a-z]+", " ".join(re.findall(r"\bby(?:-(?:nc|nd|sa))+", text)))}
+    return frozenset(name for name, forms in TELLING.items() if own & forms)
+
+
+_TEMPLATE_RUNS = {family: [_runs(t) for t in templates] for family, templates in TEMPLATES.items()}
+_TOLD = {family: telling(" ".join(templates)) for family, templates in TEMPLATES.items()}
+
+
 def template_share(paragraph: str, family: str) -> float:
-    """The largest share of one of the family's templates that stands in the paragraph, in runs of two words. Marks
-    around words don't count."""
-    runs = lambda text: set(zip(w := re.findall(r"\w(?:[\w.-]*\w)?", text.lower()), w[1:], strict=False))
-    own = runs(paragraph)
-    return max(len(own & runs(t)) / len(runs(t)) for t in TEMPLATES[family])
+    """The largest share of one of the family's templates that stands in the paragraph, in runs of two words."""
+    own = _runs(paragraph)
+    return max(len(own & t) / len(t) for t in _TEMPLATE_RUNS[family])
+
+
+def confirmed(near: str, around: str, likely: str) -> tuple[str, float] | None:
+    """The family whose template stands in the text ``around`` a window, ``likely`` if it is as good as any; ``unknown`` if
+    too little of one does, and nothing if the window ``near`` has no two words in a row of the likely family's."""
+    own, told = _runs(around), telling(around)
+    shares = {f: max(len(own & t) / len(t) for t in _TEMPLATE_RUNS[f]) for f in TEMPLATES if _TOLD[f] == told}
+    best = max(shares, key=lambda f: (shares[f], f == likely), default=likely)
+    if shares.get(best, 0) >= MIN_TEMPLATE and template_share(near, best):
+        return best, shares[best]
+    return ("unknown", template_share(around, likely)) if template_share(near, likely) else None
 
 
 def examples(ordinary: list[str], seed: int = 7) -> tuple[list[str], np.ndarray]:
-    """Paragraphs and their labels: notices with words left out and ordinary text around them, and ordinary ones."""
+    """Paragraphs and their labels: notices with words left out and ordinary text around them, and ordinary ones. Telling
+    words stay, as without them a notice would be another family's."""
     random, texts, labels = np.random.default_rng(seed), [], []
     filler = ordinary or ["and so on"]
     for label, family in enumerate(FAMILIES[:-1]):
         for template in TEMPLATES[family]:
             for _ in range(150):
-                left = [w for w in template.split() if random.random() > 0.05]
+                own = template.split()
+                left = [w for w in own if random.random() > 0.05 or len(own) < 4 or telling(w)]
                 around = [filler[random.integers(len(filler))] if random.random() < 0.5 else "" for _ in range(2)]
                 texts.append(" ".join([around[0][-200:], *left, around[1][:400]]))
                 labels.append(label)
@@ -219,10 +279,14 @@ def train(ordinary: list[str]) -> Classifier:
 
 
 def ordinary_paragraphs(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The paragraphs of at most ``SAMPLE_DOCUMENTS`` documents, cut to 1,000 characters, without notices."""
-    rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).orderBy(F.xxhash64("text")).select(F.substring("text", 1, 20_000)).limit(SAMPLE_DOCUMENTS).collect()
-    lines = [line[:1000] for row in rows for line in row[0].split("\n") if line.split()]
-    return [line for line in lines if "licen" not in line.lower()][: 10 * SAMPLE_DOCUMENTS]
+    """Lines without notices from the documents whose hashes come first, within the bounds of the sample. The hashes are
+    found first, so only the sample itself goes to the driver."""
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    first = [r[0] for r in texts.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS).collect()]
+    chosen = texts.where(F.col("hash") <= max(first, default=0)).select("hash", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+    rows = chosen.groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
+    lines = [line[:SAMPLE_LINE] for row in rows for line in row["text"].split("\n") if line.split()]
+    return [line for line in lines if "licen" not in line.lower()][:SAMPLE_LINES]
 
 
 def find_notices(docs: DataFrame, classifier: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,11 +303,11 @@ def find_notices(docs: DataFrame, classifier: Classifier, id_col: str = "doc_id"
                 best: dict[tuple[int, int], dict[str, dict]] = {}
                 for window in np.flatnonzero(1 - chances[:, -1] > classifier.threshold).tolist():
                     family = FAMILIES[int(chances[window, :-1].argmax())]
-                    if not template_share(read.around(window, 0), family):
-                        continue  # not two words in a row of any notice
-                    share = template_share(read.around(window, AROUND), family)
-                    name = family if share >= MIN_TEMPLATE else "unknown"
-                    chance = float(1 - chances[window, -1] if name == "unknown" else chances[window, :-1].max())
+                    notice = confirmed(read.around(window, 0), read.around(window, AROUND), family)
+                    if notice is None:
+                        continue
+                    name, share = notice
+                    chance = float(1 - chances[window, -1])
                     number = int(read.paragraph[window])
                     names = best.setdefault((int(read.text[window]), number), {})
                     if name not in names or (share, chance) > (names[name]["template_share"], names[name]["probability"]):

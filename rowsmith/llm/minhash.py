@@ -28,10 +28,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common import checkpoint, components, slices
-from rowsmith.llm.stored_arrays import find_in, load, new_folder, part_of, save, store
+from rowsmith.llm.common import slices
+from rowsmith.llm.stored_arrays import find_in, load, new_folder, part_of, ranges, save, store
 from rowsmith.llm.words import item_hashes, word_hashes
-from rowsmith.session import ship_library
+from rowsmith.operators.components import components
+from rowsmith.session import checkpoint, ship_library
 from rowsmith.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -43,6 +44,8 @@ _FACTORS, _TERMS = _RANDOM[0] | np.uint64(1), _RANDOM[1]
 _SHINGLES_AT_ONCE = 1 << 15
 #: A block of neighbouring documents is held in memory as a whole; so many make up a split of the input.
 BLOCKS_PER_SPLIT = 4
+#: Stands for a missing id.
+NO_ID = -(2**63)
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +100,7 @@ class ShingleSets:
     """The sets of shingles of those texts whose keys are in ``keys``, stored once, however many comparisons a text is in."""
 
     def __init__(self, docs: DataFrame, text_col: str, keys: DataFrame):
-        self.folder, self.parts = new_folder(docs.sparkSession, "shingles"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.folder, self.parts = new_folder(docs.sparkSession, "shingles"), ranges(docs)
         folder, parts = self.folder, self.parts
         store(keys, folder, "texts", parts)
 
@@ -205,14 +208,33 @@ def edited_texts(texts: list[str]) -> list[str]:
     return [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(texts, texts[1:], strict=False)]
 
 
+def _first_ids(keys: DataFrame, number: int) -> np.ndarray:
+    """About ``number`` ids, the smallest included, that cut all ids into ranges of similar size.
+
+    Percentiles are doubles, which large ids are not; so each stands for the first id from it on."""
+    near = keys.agg(F.percentile_approx("key", [i / number for i in range(number)], 10 * number + 1000)).first()[0]
+    near = np.unique(np.array(near or [0], np.int64))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full(len(near) + 1, 2**63 - 1)
+        seen = np.zeros(len(least), bool)
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            at = np.searchsorted(near, ids, side="right")
+            np.minimum.at(least, at, ids)
+            seen[at] = True
+        yield pa.RecordBatch.from_pydict({"range": np.flatnonzero(seen).astype(np.int32), "key": least[seen]})
+
+    found = keys.mapInArrow(task, "range int, key bigint").groupBy("range").agg(F.min("key")).collect()
+    return np.array(sorted(r[1] for r in found) or [0], np.int64)
+
+
 def _in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """node (text key), key (the id's place in the order), the id, packed text, and block: neighbouring ids share one.
     Each block also has, marked ``guest``, the first documents of the next one, and the last block those of the first."""
-    least = F.lit(-(2**63)).cast("bigint")
     number = BLOCKS_PER_SPLIT * max(docs.rdd.getNumPartitions(), 1)
-    key = F.coalesce(F.col(id_col).cast("bigint"), least)
-    found = docs.agg(F.percentile_approx(key, [i / number for i in range(number)], 10 * number + 1000).alias("at"), F.min(key).alias("least")).first()
-    bounds = np.array(sorted({found.least, *found["at"]}) if found["at"] else [0], np.int64)
+    key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID))
+    bounds = _first_ids(docs.select(key.alias("key")), number)
     names = ["node", "key", id_col, "packed", "block", "guest"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,13 +258,19 @@ def _in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of every document in table ``documents`` and of an edited form of it, and its near-duplicates' class."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return fingerprints(read_table(spark, base, "documents"))
+
+
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """For every row of ``docs`` (doc_id BIGINT, text), the columns of ``document_fingerprints``."""
+    docs, spark = docs.select("doc_id", "text"), docs.sparkSession
     copies = near_duplicate_texts(docs)
-    keyed = checkpoint(docs.select("doc_id", text_key(F.col("text")).alias("node")))
-    keyed = keyed.join(copies, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = keyed.groupBy("component").agg(F.coalesce(F.min("doc_id"), F.lit(-1).cast("bigint")).alias("class"))
-    folder, parts = new_folder(spark, "classes"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store(keyed.select("node", "component").distinct().join(least, "component").select("node", "class"), folder, "texts", parts)
+    # Copies count once: a text that most documents have is one row of each join.
+    texts = docs.groupBy(text_key(F.col("text")).alias("node")).agg(F.min("doc_id").alias("first"))
+    texts = checkpoint(texts).join(copies, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = texts.groupBy("component").agg(F.coalesce(F.min("first"), F.lit(NO_ID)).alias("class"))
+    folder, parts = new_folder(spark, "classes"), ranges(docs)
+    store(texts.join(least, "component").select("node", "class"), folder, "texts", parts)
 
     def compare(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -265,7 +293,7 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
             "edited_fingerprint": told(edited_prints[:own]),
             "near_edited": likeness(prints[:own], edited_prints[:own]),
             "near_next": likeness(prints[:own], prints[1 : own + 1]),
-            "class_id": pa.array(classes, mask=classes < 0),
+            "class_id": pa.array(classes, mask=classes == NO_ID),
         })
 
     schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, class_id bigint"

@@ -21,7 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common import SPACE, checkpoint
+from rowsmith.llm.common import SPACE
+from rowsmith.session import checkpoint
 from rowsmith.sources.tables import read_table
 
 MAX_EPOCHS = 4

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -37,8 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common import checkpoint
-from rowsmith.session import ship_library
+from rowsmith.session import checkpoint, ship_library
 from rowsmith.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -65,12 +65,15 @@ class Run(NamedTuple):
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str):
-    """The byte-level tokenizer of a rank file; one for each Python worker."""
+    """The byte-level tokenizer of a rank file; one for each Python worker. Tokens that the vocabulary adds to the ranks,
+    such as ``<|endoftext|>``, are named in a JSON file beside it."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenise(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -84,7 +87,7 @@ def tokenise(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             rows, columns = [], [[] for _ in range(4 + with_ids)]
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END_TOKEN).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_TOKEN).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     rows.append(row)

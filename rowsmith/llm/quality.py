@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common import SPACE, checkpoint
+from rowsmith.llm.common import SPACE
+from rowsmith.session import checkpoint
 from rowsmith.sources.tables import read_table
 
 MIN_WORDS = 50

@@ -15,10 +15,12 @@ functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common import checkpoint
+from rowsmith.session import checkpoint
 from rowsmith.sources.tables import read_table
 
 #: A private key through its END line, or else to the end of its base64 lines. Line ends may be written as \n, and
@@ -48,6 +50,8 @@ BASE_KINDS = ("assign", "access", "hex")
 MAX_OWNERS = 2
 MAX_REPOSITORIES = 5
 REDACTED = "[SECRET]"
+#: Spans that are worked on at once.
+BLOCK = 128
 
 
 def candidates(docs: DataFrame, text: Column, owner: Column, repository: Column, keys: list[Column]) -> DataFrame:
@@ -82,16 +86,57 @@ def _spans(at: int, pattern: str) -> Column:
 
 def _positions(hits: Column, pattern: str) -> Column:
     """(start, hit) of each hit: what lies before it are the pieces between hits and the hits so far."""
-    gaps = F.transform(F.split("scanned", pattern, -1), F.length)
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, hit: string>>").alias("found"))
+    gaps = F.transform(F.slice(F.split("scanned", pattern, -1), 1, F.size(hits)), F.length)
+    steps = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), (gap + F.length(hit)).alias("size"), hit.alias("hit")))
+
+    def placed(steps: Column) -> Column:
+        before = running(F.transform(steps, lambda s: s["size"]), lambda at, size: at + size)
+        return F.zip_with(before, steps, lambda at, s: F.struct((at + s["gap"]).alias("start"), s["hit"].alias("hit")))
+
+    return once(steps, placed)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, although functions inside may refer to it for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` values."""
+    starts = lambda v: F.when(F.size(v) > 0, F.sequence(F.lit(1), F.size(v), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    return once(values, lambda v: F.transform(starts(v), lambda at: F.slice(v, at, BLOCK)))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of integers, what ``combine`` makes of 0 and all values before it.
 
-    def add(state: Column, step: Column) -> Column:
-        here = state["at"] + step["gap"]
-        one = F.array(F.struct(here.alias("start"), step["hit"].alias("hit")))
-        return F.struct((here + F.length(step["hit"])).alias("at"), F.concat(state["found"], one).alias("found"))
+    An array that grows is copied at each step, so steps are taken in blocks."""
+    none = F.array().cast("array<int>").alias("seen")
+    step = lambda state, x: F.struct(combine(state["at"], x).alias("at"), F.array_append(state["seen"], state["at"]).alias("seen"))
 
-    return F.aggregate(steps, start, add, lambda state: state["found"])
+    def add(state: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(state["at"].alias("at"), none), step)
+        return once(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["seen"], o["seen"]).alias("seen")))
+
+    return F.aggregate(in_blocks(values), F.struct(F.lit(0).alias("at"), none), add, lambda state: state["seen"])
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each of ``spans``, in order of their starts, replaced by ``[SECRET]``.
+
+    A piece of a text is found by counting its characters from the start. So the text is first cut into stretches of
+    ``BLOCK`` spans, and each stretch into pieces."""
+    done = running(F.transform(spans, lambda s: s["end"]), lambda at, end: F.greatest(at, end))
+    parts = F.zip_with(spans, done, lambda s, at: F.struct(s["start"].alias("start"), s["end"].alias("end"), at.alias("done")))
+
+    def stretch(block: Column) -> Column:
+        first, last = block[0]["done"], F.element_at(block, -1)
+        own = F.substring(text, first + 1, F.greatest(last["done"], last["start"]) - first)
+        before = lambda o, p: F.concat(F.substring(o, p["done"] - first + 1, p["start"] - p["done"]), F.lit(REDACTED))
+        return once(own, lambda o: F.array_join(F.transform(block, lambda p: F.when(p["start"] >= p["done"], before(o, p)).otherwise("")), ""))
+
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.concat(F.array_join(F.transform(in_blocks(parts), stretch), ""), rest)
 
 
 def owner_specific(found: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
@@ -124,16 +169,8 @@ def redact_documents(docs: DataFrame, text_col: str = "text", owner_col: str = "
     spans = judged_spans(found).where(F.size("spans") > 0).select("text_hash", "spans").dropDuplicates(["text_hash"])
     rows = docs.select(F.struct("*").alias("doc"), text_hash.alias("doc_hash"))
     rows = rows.join(spans, F.col("doc_hash") == F.col("text_hash"), "left")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     text = F.col(f"doc.{text_col}")
-
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mark = F.when(span["start"] >= state["at"], F.lit(REDACTED)).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], before, mark).alias("text"))
-
-    whole = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
-    new_text = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, cut, whole))
+    new_text = F.when(F.col("spans").isNull(), text).otherwise(redacted(text, F.col("spans")))
     rows = rows.select("doc", "spans", new_text.alias("new_text"))
     new = {text_col: F.col("new_text")}
     if chars_col in docs.columns:

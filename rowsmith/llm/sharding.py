@@ -52,20 +52,22 @@ def slot_table(spark: SparkSession, shards: Sequence[str], slots: int = SLOTS) -
 
 
 def place(docs: DataFrame, key: Column, otherwise: Column, shards: Sequence[str] = SHARDS, slots: int = SLOTS) -> DataFrame:
-    """``docs`` with its slot and shard, in two last columns; ``otherwise`` places rows whose key is null."""
+    """doc (the row as a struct), slot and shard; ``otherwise`` places rows whose key is null."""
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     hashed = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(F.coalesce(otherwise, F.lit(""))))
     rows = docs.select(own.alias("doc"), F.pmod(hashed, F.lit(slots)).cast("int").alias("slot"))
-    return rows.join(F.broadcast(slot_table(docs.sparkSession, shards, slots)), "slot").select("doc.*", "slot", "shard")
+    return rows.join(F.broadcast(slot_table(docs.sparkSession, shards, slots)), "slot").select("doc", "slot", "shard")
 
 
 def write_shards(docs: DataFrame, path: str, key: Column, otherwise: Column, shards: Sequence[str] = SHARDS, files: int = 1) -> None:
-    """Write a new folder with one subfolder for each shard, of up to ``files`` files each."""
-    placed = place(docs, key, otherwise, shards).withColumn("_file", F.pmod("slot", F.lit(files)))
-    placed.repartition("shard", "_file").drop("slot", "_file").write.partitionBy("shard").parquet(path)
+    """Write a new folder with one subfolder for each shard, of up to ``files`` files each. The folders are named by
+    the shard, as ``shard=NAME``; a column of that name in the table is stored as ``shard_``."""
+    placed = place(docs, key, otherwise, shards).repartition("shard", F.pmod("slot", F.lit(files)))
+    columns = [F.col(f"doc.`{c}`").alias("shard_" if c == "shard" else c) for c in docs.columns]
+    placed.select(*columns, "shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Slot and shard of every document in table ``documents``."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    return place(docs, F.col("doc_id"), F.col("text")).select("doc_id", "slot", "shard")
+    return place(docs, F.col("doc_id"), F.col("text")).select("doc.doc_id", "slot", "shard")

@@ -15,6 +15,7 @@ a component without any id is null.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,16 +24,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common import checkpoint, components
-from rowsmith.session import ship_library
+from rowsmith.operators.components import components
+from rowsmith.session import checkpoint, ship_library
 from rowsmith.sources.tables import read_table
 
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 _COUNT_AT_ONCE = 1 << 16
-#: Groups above this size are split once more by the bits that their key leaves open.
-_SPLIT_ABOVE = 4096
+#: Larger groups get further keys from the bits that theirs leaves open.
+LARGEST_GROUP = 4096
 
 
 def _block_masks(positions: list[int], blocks: int, same: int) -> list[int]:
@@ -70,18 +71,9 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of(text)
 
 
-def close_links(prints: np.ndarray, max_bits: int, open_bits: int = 2**64 - 1) -> list[tuple[int, int]]:
+def close_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect distinct fingerprints just as all pairs within ``max_bits`` would: one less than members
-    for each connected set. ``open_bits``: where the fingerprints can differ at all."""
-    if len(prints) > _SPLIT_ABOVE and open_bits.bit_count() > 8 * (max_bits + 3):
-        positions = [i for i in range(64) if open_bits >> i & 1]
-        links = []
-        for mask in _block_masks(positions, max_bits + 3, 3):
-            keys = prints & np.uint64(mask)
-            order = np.argsort(keys, kind="stable")
-            for group in np.split(prints[order], np.flatnonzero(np.diff(keys[order])) + 1):
-                links += close_links(group, max_bits, open_bits & ~mask) if len(group) > 1 else []
-        return links
+    for each connected set."""
     links, left, found = [], prints[1:], [prints[0]]
     while len(left):
         if not found:
@@ -96,24 +88,53 @@ def close_links(prints: np.ndarray, max_bits: int, open_bits: int = 2**64 - 1) -
     return links
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) between the distinct values of column ``fingerprint``, enough to connect all close ones."""
-    masks = _block_masks(list(range(64)), max_bits + 3, 3)
-    signed = [m - 2**64 if m >> 63 else m for m in masks]
+def further_keys(fixed: int, max_bits: int) -> list[int]:
+    """Masks with more bits than ``fixed``: those, and each choice of three out of ``max_bits`` + 3 runs of the other ones.
+    Fingerprints that agree in ``fixed`` and differ in at most ``max_bits`` bits agree in one of them."""
+    left = [i for i in range(64) if not fixed >> i & 1]
+    return [fixed | more for more in _block_masks(left, max_bits + 3, 3)]
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, largest: int = LARGEST_GROUP) -> DataFrame:
+    """Links (a, b) between the distinct values of column ``fingerprint``, enough to connect all close ones.
+
+    Groups are counted before they are gathered. One with more than ``largest`` members is dealt out again by further
+    keys, until so few bits are open that it can't be larger."""
+
+    @F.arrow_udf("array<bigint>")
+    def masks(fixed: pa.Array) -> pa.Array:
+        known = {f: (np.array(further_keys(f & (2**64 - 1), max_bits), np.uint64).view(np.int64)) for f in set(fixed.to_pylist())}
+        return pa.array([known[f] for f in fixed.to_pylist()], pa.list_(pa.int64()))
 
     @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
-    def links(which: pa.Array, groups: pa.Array) -> pa.Array:
+    def links(groups: pa.Array) -> pa.Array:
         found = []
-        for mask, group in zip(which.to_pylist(), groups, strict=True):
-            values = group.values.to_numpy(zero_copy_only=False).view(np.uint64)
-            pairs = np.array(close_links(values, max_bits, ~masks[mask] & (2**64 - 1)), np.uint64).reshape(-1, 2).view(np.int64)
+        for group in groups:
+            pairs = np.array(close_links(group.values.to_numpy(zero_copy_only=False).view(np.uint64), max_bits), np.uint64).reshape(-1, 2).view(np.int64)
             found.append([{"a": int(a), "b": int(b)} for a, b in pairs])
         return pa.array(found, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
-    keys = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("mask", "key")
-    groups = prints.select("fingerprint").distinct().select("fingerprint", keys).groupBy("mask", "key")
-    groups = groups.agg(F.collect_list("fingerprint").alias("group")).where(F.size("group") > 1)
-    return groups.select(F.explode(links("mask", "group")).alias("link")).select("link.*").distinct()
+    first = np.array(further_keys(0, max_bits), np.uint64).view(np.int64).tolist()
+    rows = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*map(F.lit, first))).alias("mask"))
+    found, open_bits = [], 64
+    while True:
+        keys = ["mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")]
+        open_bits -= 3 * (open_bits // (max_bits + 3))
+        if 2**open_bits <= largest or open_bits < max_bits + 3:
+            hot = None
+        else:
+            sizes = rows.groupBy(*keys).agg(F.count("*").alias("members"))
+            hot = checkpoint(sizes.where(F.col("members") > largest).select("mask", "key"))
+            hot = None if hot.isEmpty() else hot
+        rows = rows.select("fingerprint", *keys)
+        small = rows if hot is None else rows.join(hot, ["mask", "key"], "left_anti")
+        groups = small.groupBy("mask", "key").agg(F.collect_list("fingerprint").alias("group")).where(F.size("group") > 1)
+        found.append(groups.select(F.explode(links("group")).alias("link")).select("link.*"))
+        if hot is None:
+            return reduce(DataFrame.unionByName, found).distinct()
+        # A fingerprint may come again with the same mask by way of several groups.
+        again = rows.join(hot, ["mask", "key"]).select("fingerprint", F.explode(masks("mask")).alias("mask"))
+        rows = checkpoint(again.distinct())
 
 
 def near_duplicate_groups(
@@ -147,16 +168,11 @@ def drop_near_duplicates(
     groups = _with_components(checkpoint(prints), "_row", max_bits)
     winners = groups.groupBy("component_id").agg(F.sum((F.col("_row") == F.col("component_id")).cast("int")).alias("copies"))
     winners = checkpoint(winners.select(F.col("component_id.*"), "copies"))
-    same = F.col(f"d.{id_col}").eqNullSafe(F.col(f"w.{id_col}")) & (text_hash_of("d", text_col) == F.col("w.hash"))
-    kept = docs.alias("d").join(winners.alias("w"), same)
-    once = kept.where("w.copies = 1").select("d.*")
-    repeated = kept.where("w.copies > 1").select("d.*", F.struct("w.*").alias("_of"))
-    rank = F.row_number().over(Window.partitionBy("_of").orderBy(F.lit(1)))
-    return once.unionByName(repeated.withColumn("_rank", rank).where("_rank = 1").drop("_rank", "_of"))
-
-
-def text_hash_of(alias: str, text_col: str) -> Column:
-    return F.xxhash64(F.coalesce(F.col(f"{alias}.{text_col}"), F.lit("")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("own_id"), text_hash.alias("own_hash"))
+    kept = rows.join(winners, F.col("own_id").eqNullSafe(F.col(id_col)) & (F.col("own_hash") == F.col("hash")))
+    once = kept.where("copies = 1").select("doc.*")
+    rank = F.row_number().over(Window.partitionBy("own_id", "own_hash").orderBy(F.lit(1)))
+    return once.unionByName(kept.where("copies > 1").withColumn("rank", rank).where("rank = 1").select("doc.*"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -29,6 +29,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def ranges(rows: DataFrame) -> int:
+    """Into how many ranges an index over a table is cut: as many as it has splits at least, so that a range doesn't
+    grow with the table."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
+
+
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     """Which of ``parts`` equal ranges of the 64-bit numbers each key is in."""
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)

@@ -56,7 +56,7 @@ def test_slots_are_shared_evenly_and_few_move():
 
 
 def test_equal_keys_share_a_shard(docs, none, rows):
-    placed = sharding.place(docs, F.col("doc_id"), F.col("text")).collect()
+    placed = sharding.place(docs, F.col("doc_id"), F.col("text")).select("doc.*", "slot", "shard").collect()
     assert len(placed) == len(rows)
     assert len({r.shard for r in placed if r.doc_id == 5}) == 1
     assert sharding.place(none, F.col("doc_id"), F.col("text")).count() == 0
