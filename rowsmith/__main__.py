@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rowsmith.plans import audits, documents, landed, lists, users
+from rowsmith.plans import accounts, activity, audits, corrections, documents, landed, lists, parts, users
 from rowsmith.session import build_session
 
 JOBS = {
@@ -48,6 +48,15 @@ JOBS = {
     "quarantine": landed.quarantine,
     "ingest": landed.ingest_users,
     "document-preview": documents.document_preview,
+    "word-counts": documents.word_counts,
+    "current-users": accounts.current_users,
+    "user-versions": accounts.user_versions,
+    "linked-accounts": accounts.user_linked_accounts,
+    "daily-growth": activity.user_daily_growth,
+    "retention": activity.user_retention,
+    "sessions": activity.user_sessions,
+    "name-corrections": corrections.user_name_corrections,
+    "region-top-parts": parts.region_top_parts,
     "name-spellings": audits.user_name_spellings,
     "late-files": audits.late_files,
     "resent-lines": audits.resent_lines,
