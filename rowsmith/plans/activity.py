@@ -82,12 +82,15 @@ def sessions(events: DataFrame, pause: str = "30 minutes") -> DataFrame:
 
 
 def user_daily_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Active, new and known users by day."""
     return daily_growth(landed_lines(spark, base))
 
 
 def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each week's new users are active in later weeks."""
     return retention(landed_lines(spark, base))
 
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions in table ``events``, with their events and purchases."""
     return sessions(read_table(spark, base, "events"))

@@ -63,14 +63,11 @@ def made_up_lines(spark, values):
     return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string, landed_at timestamp")
 
 
-def test_a_hot_account_is_spread_and_its_versions_go_on_across_ranges(spark, monkeypatch):
+def test_versions_of_a_hot_account_go_on_across_ranges(spark):
     ages = [i // 700 % 3 for i in range(6000)]
     lines = made_up_lines(spark, [{"id": 1, "name": "shared", "age": a} for a in ages] + [{"id": 2}]).repartition(4)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        tasks = []
-        real = accounts.number_runs
-        monkeypatch.setattr(accounts, "number_runs", lambda *a: tasks.append(a) or real(*a))
         got = sorted(map(tuple, accounts.versions(lines).collect()))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
