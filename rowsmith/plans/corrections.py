@@ -9,11 +9,9 @@ names never meet in pairs, however many share a form.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.session import checkpoint, ship_library
@@ -61,20 +59,21 @@ def name_corrections(names: DataFrame) -> DataFrame:
     ship_library(names.sparkSession)
     counts = names.where("name != ''").groupBy("name").agg(F.count("*").alias("records"))
     # A name's place: the more common one first. It stands for the name from here on.
-    places = counts.orderBy(F.desc("records"), "name").withColumn("place", F.monotonically_increasing_id())
-    places = checkpoint(places.withColumn("forms", F.arrow_udf(_forms, _FORMS)("name")))
-    own = places.select("place", F.col("forms.own").alias("form"))
-    shorter = places.select("place", F.posexplode("forms.shorter").alias("at", "form"))
-    swapped = places.select("place", F.explode("forms.swapped").alias("form"))
-    first = F.min("place").alias("best")
-    found = [
-        shorter.join(shorter.groupBy("at", "form").agg(first), ["at", "form"]),  # a character replaced
-        own.join(shorter.groupBy("form").agg(first), "form"),  # one missing
-        shorter.join(own.groupBy("form").agg(first), "form"),  # one too many
-        swapped.join(own.groupBy("form").agg(first), "form"),
-    ]
-    near = reduce(DataFrame.unionByName, [f.select("place", "best").where("best < place") for f in found])
-    near = near.groupBy("place").agg(F.min("best").alias("best"))
+    places = checkpoint(counts.orderBy(F.desc("records"), "name").withColumn("place", F.monotonically_increasing_id()))
+    forms = places.select("place", F.arrow_udf(_forms, _FORMS)("name").alias("forms")).select(
+        "place", F.size("forms.shorter").alias("length"), F.posexplode(F.concat(F.array("forms.own"), "forms.shorter", "forms.swapped")).alias("at", "form")
+    )
+    # 0 for the name itself, the place of the character left out, or null where two are swapped.
+    forms = forms.select("place", "form", F.when(F.col("at") <= F.col("length"), F.col("at")).alias("at"))
+    own, shorter = F.col("at") == 0, F.col("at") > 0
+    # The rows of a form meet in one sorted pass, which holds no table of all forms in memory.
+    same_form = Window.partitionBy("form").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = forms.select(
+        "*", F.min(F.when(own, F.col("place"))).over(same_form).alias("whole"), F.min(F.when(shorter, F.col("place"))).over(same_form).alias("longer")
+    ).withColumn("replaced", F.min(F.when(shorter, F.col("place"))).over(Window.partitionBy("form", "at")))
+    # A name may lack a character of another, have one too many or another one, or have two swapped.
+    best = F.when(own, F.col("longer")).when(shorter, F.least("whole", "replaced")).otherwise(F.col("whole"))
+    near = met.select("place", best.alias("best")).where("best < place").groupBy("place").agg(F.min("best").alias("best"))
     suggested = places.select(F.col("place").alias("best"), F.col("name").alias("suggestion"), F.col("records").alias("suggestion_records"))
     named = places.select("place", "name", "records").join(near, "place").join(suggested, "best")
     return named.where("suggestion_records > records").select("name", "records", "suggestion", "suggestion_records")

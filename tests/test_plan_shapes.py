@@ -1,7 +1,9 @@
 """Physical plans: native jobs stay in the JVM, aggregates combine map-side,
 and scans read only the columns a job needs."""
 
-from rowsmith.plans import audits, documents, landed, users
+import re
+
+from rowsmith.plans import audits, corrections, documents, landed, users
 
 
 def _plan(df) -> str:
@@ -52,3 +54,9 @@ def test_lines_are_parsed_once(spark, sf001):
     for job in (landed.records, landed.ages_sql, landed.inferred_schema):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json") + plan.count("JsonToStructs") <= 1
+
+
+def test_forms_of_names_are_sorted_once_and_fill_no_hash_table(spark, sf001):
+    plan = _plan(corrections.user_name_corrections(spark, sf001))
+    assert plan.count("hashpartitioning(form#") == 1
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*\bform#", plan)
