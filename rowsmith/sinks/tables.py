@@ -10,9 +10,11 @@ deleted.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,29 @@ _COMMITS = "_commits"
 # What a marker holds: a row for each table of the version.
 _COMMIT = "id string, name string, fields string"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_SETTING = threading.RLock()
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession, folders: int = 2) -> Iterator[None]:
+    """Within it, tasks write partitioned tables with a file open in each of up to ``folders`` folders.
+
+    Otherwise Spark first sorts all rows of a task by folder, which takes memory for
+    all of them. It still sorts the rest where a task has rows for more folders.
+    Spark reads the setting more than once during a write, so threads take turns.
+    """
+    with _SETTING:
+        before = spark.conf.get(_OPEN_FILES, None)
+        spark.conf.set(_OPEN_FILES, folders)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_OPEN_FILES)
+            else:
+                spark.conf.set(_OPEN_FILES, before)
+
 
 def new_version() -> str:
     """A version id that sorts after every earlier one."""
@@ -45,8 +70,10 @@ def commit_tables(
         writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(version_path(root, name, version))
+            with unsorted_partitions(df.sparkSession):
+                writer.partitionBy(*cols).parquet(version_path(root, name, version))
+        else:
+            writer.parquet(version_path(root, name, version))
     mark_committed(spark, root, version, {name: df.schema for name, df in tables.items()})
     return version
 
