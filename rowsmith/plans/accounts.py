@@ -75,21 +75,15 @@ def versions(lines: DataFrame) -> DataFrame:
     """Every version of each user's name and age, with the time from which and until which it held.
 
     A version starts where the name or age differs from that of the line before, and
-    ends where the next one starts. Each version tells the one before it its start.
+    ends where the next one starts.
     """
     same = lambda before, line: before["name"].eqNullSafe(line["name"]) & before["age"].eqNullSafe(line["age"])
-    rows = number_runs(accepted_lines(lines, ("line_id", "landed_at")), "id", ["landed_at", "line_id"], ["name", "age"], same)
-    found = rows.groupBy("id", F.col("run").alias("version")).agg(
-        F.max("name").alias("name"), F.max("age").alias("age"), F.min("landed_at").alias("valid_from"), F.count("*").alias("lines")
+    lines = accepted_lines(lines, ("line_id", "landed_at"))
+    found = number_runs(lines, "id", ["landed_at", "line_id"], ["name", "age"], same, firsts=True)
+    return found.select(
+        "id", F.col("run").alias("version"), "name", "age",
+        F.col("landed_at").alias("valid_from"), F.col("next").alias("valid_to"), F.col("length").alias("lines"),
     )
-    none = F.lit(None)
-    own = F.struct("version", "name", "age", "valid_from", none.cast("timestamp").alias("valid_to"), "lines")
-    before = F.struct(
-        (F.col("version") - 1).alias("version"), none.cast("string").alias("name"), none.cast("bigint").alias("age"),
-        none.cast("timestamp").alias("valid_from"), F.col("valid_from").alias("valid_to"), none.cast("bigint").alias("lines"),
-    )
-    told = found.select("id", F.inline(F.array(own, before))).where("version > 0")
-    return told.groupBy("id", "version").agg(*[F.max(c).alias(c) for c in ("name", "age", "valid_from", "valid_to", "lines")])
 
 
 def user_versions(spark: SparkSession, base: str) -> DataFrame:

@@ -78,6 +78,43 @@ def test_versions_of_a_hot_account_go_on_across_ranges(spark):
     assert got == [*want, (2, 1, None, None, at(6000), None, 1)]
 
 
+def plain_versions(lines):
+    """The versions of (id, name, age) in line order, one by one."""
+    found = defaultdict(list)
+    for id_, name, age, at in lines:
+        mine = found[id_]
+        if mine and mine[-1][:2] == [name, age]:
+            mine[-1][3] += 1
+        else:
+            mine.append([name, age, at, 1])
+    return [
+        (i, n, name, age, at, mine[n][2] if n < len(mine) else None, count)
+        for i, mine in found.items() for n, (name, age, at, count) in enumerate(mine, 1)
+    ]
+
+
+@pytest.mark.parametrize("times", [1, 2], ids=["once", "repeated"])
+def test_versions_equal_a_plain_walk_over_the_lines(spark, times):
+    # Account 5 keeps one state over several whole ranges, before and after shorter ones.
+    states = [(5, None if i < 40 else "same", None if i < 3500 else i // 9) for i in range(4000)]
+    states += [(i % 11 if i % 3 else 5, "ab"[i % 2] if i % 5 else None, i // 50 % 2 or None) for i in range(900)]
+    lines = made_up_lines(spark, [{"id": i, "name": n, "age": a} for i, n, a in states] + ["", "{", {"id": None, "name": "a"}])
+    for _ in range(times - 1):
+        lines = lines.unionByName(lines)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = accounts.versions(lines.repartition(4)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    walked = [(*s, START + timedelta(seconds=i // 3)) for i, s in enumerate(states) for _ in range(times)]
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == sorted(plain_versions(walked), key=lambda r: r[:2])
+
+
+def test_no_lines_give_no_versions(spark):
+    assert accounts.versions(made_up_lines(spark, ["{", ""])).collect() == []
+    assert accounts.versions(made_up_lines(spark, ["{"]).where("false")).collect() == []
+
+
 def test_linked_accounts_equal_union_find(spark):
     emails = [(i, f"step{i}@x.org") for i in range(40)] + [(i + 1, f" Step{i}@X.org  ") for i in range(40)]  # a chain
     emails += [(i, "office@x.org") for i in range(100, 400)] + [(500, "ÄB@x.org"), (501, "äb@x.org"), (502, " "), (503, None), (300, "last@x.org"), (7000, "last@x.org")]
